@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linegrain.session import ensure_checkpoint_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -23,6 +25,7 @@ def ranked_parts(df: DataFrame, order_by: Sequence[str | Column], num_parts: int
     partition number) and ``_row`` (0-based row within it).
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = num_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order(order_by)
     ordered = df.repartitionByRange(max(1, min(n, 99999)), *order).sortWithinPartitions(*order)

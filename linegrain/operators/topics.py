@@ -50,10 +50,13 @@ def topic_terms_by_period(docs: DataFrame, n: int, m: int, k: int) -> DataFrame:
     """
     for name, v in (("n", n), ("m", m), ("k", k)):
         _check_count(name, v)
-    counts = period_term_counts(explode_terms(docs, ("period",)), "term_count")
+    return topic_terms_from_counts(period_term_counts(explode_terms(docs, ("period",)), "term_count"), n, m, k)
+
+
+def topic_terms_from_counts(counts: DataFrame, n: int, m: int, k: int) -> DataFrame:
+    """The same ranking from maintained ``period, term, term_count`` counts."""
     freqs = doc_frequency_from_period_counts(counts, "term_count")
-    topics = topic_terms(freqs, n, m)
-    return top_k_per_period(keep_terms(counts, topics), k)
+    return top_k_per_period(keep_terms(counts, topic_terms(freqs, n, m)), k)
 
 
 def top_terms_per_period(docs: DataFrame, n: int, k: int) -> DataFrame:

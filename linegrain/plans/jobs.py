@@ -22,6 +22,7 @@ from linegrain.operators.simjoin import check_thresholds, similarity_join
 from linegrain.operators.terms import _check_count
 from linegrain.operators.topics import topic_terms_by_period
 from linegrain.plans.reports import similarity_report_parts, topic_report_lines
+from linegrain.session import ensure_checkpoint_dir
 from linegrain.sources.bids import BID_COLUMNS, classify_bids
 from linegrain.sources.geo import classify_geo, current_records
 from linegrain.sources.headlines import parse_headlines
@@ -113,6 +114,7 @@ def bid_summary_job(lines: DataFrame, output_path: str, top_n: int = 5, overwrit
     spark = lines.sparkSession
     if path_exists(spark, output_path) and not overwrite:
         raise FileExistsError(f"output already exists: {output_path}")
+    ensure_checkpoint_dir(spark)
     classified = classify_bids(lines)
     bids = classified.filter(F.col("valid")).select("line_id", *BID_COLUMNS)
     counts = (

@@ -2,25 +2,43 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, as named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting must name shared storage (HDFS, S3, a mounted
+    volume); a missing setting is an error there. Only a ``local[...]`` session
+    without the setting gets a fresh temporary folder of its own.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return configured
+    if sc.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="linegrain-checkpoints-")
+        sc.setCheckpointDir(path)
+        return path
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at a shared folder before running this job"
+    )
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs keep staging output, checkpoints and stream state there, never on a
     machine-local path, so that they survive the loss of an executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, a mounted volume) before running this job"
-        )
+    path = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     return path.rstrip("/")
 
 
