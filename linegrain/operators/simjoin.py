@@ -25,6 +25,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linegrain.functions.text import explode_values
 from linegrain.functions.geo import euclidean, grid_cell, jaccard, length_compatible, prefix_length
 
 # Cells used inside the join are this much wider than d, so that rounding in
@@ -43,7 +44,7 @@ def check_thresholds(d: float, s: float) -> None:
 def joint_doc_frequency(records: DataFrame) -> DataFrame:
     """``term, doc_freq`` over the records of both sides taken as one bag."""
     return (
-        records.select(F.explode("terms").alias("term"))
+        explode_values(records, "terms", [], "term")
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("doc_freq"))
     )
@@ -122,7 +123,7 @@ def prefixed_records(records: DataFrame, s: float, cell_size: float) -> DataFram
 
 def home_postings(prefixed: DataFrame) -> DataFrame:
     """One posting per record and prefix term, in the record's own cell."""
-    return prefixed.select("side", "id", F.explode("prefix").alias("term"), "cell_x", "cell_y", "x", "y", "n_terms")
+    return explode_values(prefixed, "prefix", ["side", "id", "cell_x", "cell_y", "x", "y", "n_terms"], "term")
 
 
 def prefix_volume(prefixes: DataFrame) -> DataFrame:

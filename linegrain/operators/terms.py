@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linegrain.functions.text import explode_values
+
 
 def _check_count(name: str, value: int) -> None:
     if not isinstance(value, int) or value < 0:
@@ -15,7 +17,7 @@ def _check_count(name: str, value: int) -> None:
 
 def explode_terms(docs: DataFrame, keep: Sequence[str] = ("line_id", "period"), terms_col: str = "terms") -> DataFrame:
     """One row per (document, distinct term): ``keep... , term``."""
-    return docs.select(*keep, F.explode(terms_col).alias("term"))
+    return explode_values(docs, terms_col, keep, "term")
 
 
 def doc_frequency(term_rows: DataFrame) -> DataFrame:
@@ -72,13 +74,24 @@ def term_list(terms: DataFrame) -> DataFrame:
 
 
 def remove_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
-    """Rows whose ``term`` is not in ``terms`` (an anti join against a bounded term set)."""
-    return rows.join(F.broadcast(terms.select("term")), "term", "left_anti")
+    """Rows whose ``term`` is not in ``terms``, a small set bounded by a parameter (the stopwords).
+
+    Written as a broadcast outer join plus a null test rather than an anti join:
+    the optimizer pushes anti and semi joins below aggregates, which would split
+    one aggregation over the corpus into two scans; this form keeps the shared
+    aggregate (and its shuffle) reusable.
+    """
+    hits = F.broadcast(terms.select("term", F.lit(True).alias("_hit")))
+    return rows.join(hits, "term", "left").filter(F.col("_hit").isNull()).drop("_hit")
 
 
 def keep_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
-    """Rows whose ``term`` is in ``terms`` (a semi join against a bounded term set)."""
-    return rows.join(F.broadcast(terms.select("term")), "term", "left_semi")
+    """Rows whose ``term`` is in ``terms``, a small duplicate-free set bounded by a parameter.
+
+    An inner broadcast join, which equals the semi join on a duplicate-free set and,
+    unlike it, is not pushed below the aggregate that produced ``rows``.
+    """
+    return rows.join(F.broadcast(terms.select("term")), "term", "inner")
 
 
 def period_term_counts(term_rows: DataFrame, name: str = "term_count") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linegrain.functions.text import strip_cr
+from linegrain.functions.text import evaluate_once, strip_cr
 
 #: The declared nine-field bid schema, in file order.
 BID_SCHEMA = T.StructType(
@@ -57,7 +57,7 @@ def classify_bids(lines: DataFrame) -> DataFrame:
         else:
             val = raw.try_cast(field.dataType)
         typed.append(F.when(F.col("valid"), val).cast(field.dataType).alias(field.name))
-    return df.select("*", *typed).drop("_f")
+    return evaluate_once(df.select("*", *typed).drop("_f"), ["value", "n_fields", "valid", *BID_COLUMNS])
 
 
 def read_bids(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegrain.functions.text import WHITESPACE_CLASS, strip_cr, term_set, trim_whitespace
+from linegrain.functions.text import WHITESPACE_CLASS, evaluate_once, strip_cr, term_set, trim_whitespace
 
 # A coordinate: an optionally signed decimal number, possibly with an exponent,
 # possibly surrounded by white space. nan and inf do not match.
@@ -55,7 +55,7 @@ def classify_geo(lines: DataFrame, side: str) -> DataFrame:
         & F.col("_x").isNotNull()
         & F.col("_y").isNotNull()
     )
-    return (
+    out = (
         df.withColumn("valid", F.coalesce(valid, F.lit(False)))
         .withColumn("id", F.when(F.col("valid"), F.col("_id")))
         .withColumn("x", F.when(F.col("valid"), F.col("_x")))
@@ -63,6 +63,7 @@ def classify_geo(lines: DataFrame, side: str) -> DataFrame:
         .withColumn("terms", F.when(F.col("valid"), term_set(f3, lowercase=False)))
         .drop("_n_fields", "_id", "_n_xy", "_x", "_y")
     )
+    return evaluate_once(out, ["value", "valid", "id", "x", "y", "terms"])
 
 
 def _both_sides(a_lines: DataFrame, b_lines: DataFrame) -> DataFrame:

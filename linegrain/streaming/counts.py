@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linegrain.functions.text import explode_values
 from linegrain.operators.topics import topic_terms_from_counts
 from linegrain.session import new_run_dir
 from linegrain.sources.bids import classify_bids
@@ -46,7 +47,7 @@ def current_counts(spark: SparkSession, log_path: str, key_schema: T.StructType,
 def headline_term_rows(lines: DataFrame) -> DataFrame:
     """``period, term`` of every parsed headline line in a stream."""
     parsed = classify_headlines(lines).filter(F.col("valid"))
-    return parsed.select("period", F.explode("terms").alias("term"))
+    return explode_values(parsed, "terms", ["period"], "term")
 
 
 def bid_rows(lines: DataFrame) -> DataFrame:
