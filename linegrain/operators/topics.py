@@ -18,8 +18,15 @@ from linegrain.operators.terms import (
 
 
 def period_totals(counts: DataFrame) -> DataFrame:
-    """``period, period_total``: the number of distinct terms with a count in each period."""
-    return counts.groupBy("period").agg(F.count(F.lit(1)).alias("period_total"))
+    """``period, period_total``: the number of distinct terms with a count in each period.
+
+    Counted as rows with a positive count, which reads the count column: the
+    aggregate below then stays identical to the one the ranking reads, so both
+    share one shuffle.
+    """
+    return counts.groupBy("period").agg(
+        F.count(F.when(F.col("term_count") > 0, F.lit(1))).alias("period_total")
+    )
 
 
 def top_k_per_period(counts: DataFrame, k: int) -> DataFrame:
@@ -29,12 +36,15 @@ def top_k_per_period(counts: DataFrame, k: int) -> DataFrame:
     broken by the order, never kept. ``period_total`` counts the terms before the
     cut. The rank filter is planned as a window group limit, which keeps only ``k``
     rows per period in every task before the shuffle, so a period with a huge
-    vocabulary never lands whole in one task.
+    vocabulary never lands whole in one task. The totals (one row per period) are
+    joined back on a null-safe key, which adds no inferred filter below the shared
+    aggregate.
     """
     _check_count("k", k)
     w = Window.partitionBy("period").orderBy(F.desc("term_count"), F.asc("term"))
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("long")).filter(F.col("rank") <= k)
-    return ranked.join(period_totals(counts), "period").select(
+    totals = period_totals(counts).withColumnRenamed("period", "_p")
+    return ranked.join(totals, ranked["period"].eqNullSafe(totals["_p"])).select(
         "period", "period_total", "rank", "term", "term_count"
     )
 
