@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linegrain.functions.text import explode_values
@@ -121,6 +121,34 @@ def prefixed_records(records: DataFrame, s: float, cell_size: float) -> DataFram
     return record_prefixes(ordered, s)
 
 
+def prefix_postings(records: DataFrame, s: float, cell_size: float) -> DataFrame:
+    """Home postings straight from records: ``side, id, term, cell_x, cell_y, x, y, n_terms``.
+
+    Each (record, term) row gets the term's corpus frequency (one shuffle on the
+    term) and its position in the record's rarest-first order from a window over
+    the record's own rows (one shuffle on the record); rows past the prefix length
+    are dropped. No per-record arrays are built, sorted or exploded again.
+    """
+    cells = records.select(
+        "side",
+        "id",
+        "x",
+        "y",
+        "terms",
+        F.size("terms").alias("n_terms"),
+        grid_cell(F.col("x"), cell_size).alias("cell_x"),
+        grid_cell(F.col("y"), cell_size).alias("cell_y"),
+    )
+    rows = explode_values(cells, "terms", ["side", "id", "x", "y", "n_terms", "cell_x", "cell_y"], "term")
+    ranked = rows.join(joint_doc_frequency(records), "term")
+    order = Window.partitionBy("side", "id").orderBy("doc_freq", "term")
+    return (
+        ranked.withColumn("_pos", F.row_number().over(order))
+        .filter(F.col("_pos") <= prefix_length(F.col("n_terms"), s))
+        .select("side", "id", "term", "cell_x", "cell_y", "x", "y", "n_terms")
+    )
+
+
 def home_postings(prefixed: DataFrame) -> DataFrame:
     """One posting per record and prefix term, in the record's own cell."""
     return explode_values(prefixed, "prefix", ["side", "id", "cell_x", "cell_y", "x", "y", "n_terms"], "term")
@@ -142,13 +170,18 @@ def prefix_volume(prefixes: DataFrame) -> DataFrame:
     ).select("r.side", "r.prefix_total", "r.replicated")
 
 
-def _choose_replicated(prefixed: DataFrame, replicate: str) -> str:
+def choose_replicated(records: DataFrame, s: float, replicate: str = "auto") -> str:
+    """The side to copy into neighbour cells: the one with the smaller total prefix length.
+
+    A prefix length depends only on a record's number of terms, so the choice is
+    one small aggregate over the records, without the term order.
+    """
     if replicate in ("A", "B"):
         return replicate
     if replicate != "auto":
         raise ValueError("replicate must be 'auto', 'A' or 'B'")
-    rows = prefix_volume(prefixed.select("side", "prefix_len")).filter("replicated").collect()
-    return rows[0]["side"]
+    lengths = records.select("side", prefix_length(F.size("terms"), s).alias("prefix_len"))
+    return prefix_volume(lengths).filter("replicated").first()["side"]
 
 
 def _side(df: DataFrame, side: str, prefix: str, cols: list[str]) -> DataFrame:
@@ -202,9 +235,8 @@ def candidate_pairs(records: DataFrame, d: float, s: float, replicate: str = "B"
     These are the candidates the filtered join verifies; no threshold is applied.
     """
     check_thresholds(d, s)
-    prefixed = prefixed_records(records, s, d)
-    home = home_postings(prefixed)
-    side = _choose_replicated(prefixed, replicate) if replicate == "auto" else replicate
+    side = choose_replicated(records, s, replicate)
+    home = prefix_postings(records, s, d)
     pairs = _pairs_from_postings(home, ["cell_x", "cell_y", "term"], side, None, None)
     return _with_similarity(pairs, records)
 
@@ -246,9 +278,9 @@ def similarity_join(records: DataFrame, d: float, s: float, replicate: str = "au
     if float(s) == 0.0:
         return distance_join(records, d)
     live = records.filter(F.size("terms") > 0)
-    prefixed = prefixed_records(live, s, d * (1 + _CELL_PAD))
-    side = _choose_replicated(prefixed, replicate)
-    pairs = _pairs_from_postings(home_postings(prefixed), ["cell_x", "cell_y", "term"], side, d, s)
+    side = choose_replicated(live, s, replicate)
+    home = prefix_postings(live, s, d * (1 + _CELL_PAD))
+    pairs = _pairs_from_postings(home, ["cell_x", "cell_y", "term"], side, d, s)
     return _with_similarity(pairs, live).filter(F.col("similarity") >= F.lit(float(s)))
 
 
