@@ -26,8 +26,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linegrain.functions.text import explode_values
+from linegrain.operators.skew import salted_join
 from linegrain.functions.geo import euclidean, grid_cell, jaccard, length_compatible, prefix_length
 
+# Hot join keys are split this many ways (see linegrain.operators.skew); a cell is
+# hot when it would receive more than 1/MAX_HOT_CELLS of all postings.
+SALT_BUCKETS = 32
+MAX_HOT_CELLS = 1000
+
 # Cells used inside the join are this much wider than d, so that rounding in
 # x / d can never put two points at distance <= d two cells apart.
 _CELL_PAD = 1e-9
@@ -184,17 +190,84 @@ def choose_replicated(records: DataFrame, s: float, replicate: str = "auto") ->
     return prefix_volume(lengths).filter("replicated").first()["side"]
 
 
+def join_layout(
+    records: DataFrame, s: float, cell_size: float, replicate: str = "auto", max_hot_cells: int = MAX_HOT_CELLS
+):
+    """Plan the candidate join with one small job over the records.
+
+    Returns the side to replicate and the hot cells: cells that would receive more
+    than ``1/max_hot_cells`` of all postings (home records in the cell plus
+    replicated records landing in it), so fewer than ``max_hot_cells`` of them.
+    Every hot (cell, term) key lies in a hot cell. Each hot cell comes with the
+    side that is larger there, the one to split.
+    """
+    if replicate not in ("auto", "A", "B"):
+        raise ValueError("replicate must be 'auto', 'A' or 'B'")
+    base = records.select(
+        "side",
+        grid_cell(F.col("x"), cell_size).alias("cell_x"),
+        grid_cell(F.col("y"), cell_size).alias("cell_y"),
+        prefix_length(F.size("terms"), s).alias("plen"),
+    )
+    is_a = (F.col("side") == "A").cast("long")
+    is_b = (F.col("side") == "B").cast("long")
+    zero = F.lit(0).cast("long")
+    home = base.select(
+        "cell_x", "cell_y", is_a.alias("a_home"), is_b.alias("b_home"), zero.alias("a_near"), zero.alias("b_near"),
+        (is_a * F.col("plen")).alias("a_plen"), (is_b * F.col("plen")).alias("b_plen"),
+    )
+    near = replicate_to_neighbours(base).select(
+        "cell_x", "cell_y", zero.alias("a_home"), zero.alias("b_home"), is_a.alias("a_near"), is_b.alias("b_near"),
+        zero.alias("a_plen"), zero.alias("b_plen"),
+    )
+    cols = ["a_home", "b_home", "a_near", "b_near", "a_plen", "b_plen"]
+    per_cell = home.unionByName(near).groupBy("cell_x", "cell_y").agg(*[F.sum(c).alias(c) for c in cols])
+    load = F.col("a_home") + F.col("b_home") + F.col("a_near") + F.col("b_near")
+    totals = per_cell.agg(F.sum(load).alias("_total"), F.sum("a_plen").alias("_a"), F.sum("b_plen").alias("_b"))
+    # `totals` is a single row, so broadcasting it is bounded.
+    joined = per_cell.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
+    hot = joined.filter(load * F.lit(max_hot_cells) > F.col("_total")).select(
+        F.lit(False).alias("is_total"), "cell_x", "cell_y", *cols
+    )
+    summary = totals.select(
+        F.lit(True).alias("is_total"),
+        F.lit(None).cast("long").alias("cell_x"),
+        F.lit(None).cast("long").alias("cell_y"),
+        *[F.lit(None).cast("long").alias(c) for c in cols[:4]],
+        F.coalesce(F.col("_a"), F.lit(0)).cast("long").alias("a_plen"),
+        F.coalesce(F.col("_b"), F.lit(0)).cast("long").alias("b_plen"),
+    )
+    rows = hot.unionByName(summary).collect()
+    total = next(r for r in rows if r.is_total)
+    side = replicate if replicate != "auto" else ("A" if total.a_plen < total.b_plen else "B")
+    hot_cells = []
+    for r in rows:
+        if r.is_total:
+            continue
+        home_n = r.b_home if side == "A" else r.a_home
+        rep_n = r.a_near if side == "A" else r.b_near
+        hot_cells.append((r.cell_x, r.cell_y, rep_n >= home_n))
+    return side, hot_cells
+
+
 def _side(df: DataFrame, side: str, prefix: str, cols: list[str]) -> DataFrame:
     return df.filter(F.col("side") == side).select(*[F.col(c).alias(f"{prefix}{c}") for c in cols])
 
 
 def _pairs_from_postings(
-    home: DataFrame, key: list[str], replicated_side: str, d: float | None, s: float | None
+    home: DataFrame,
+    key: list[str],
+    replicated_side: str,
+    d: float | None,
+    s: float | None,
+    salt_buckets: int = SALT_BUCKETS,
+    hot_cells: list | None = None,
 ) -> DataFrame:
     """Distinct (a_id, b_id, distance) of postings sharing ``key`` in neighbouring cells.
 
     With ``d`` and ``s`` given, distance and the length filter are tested inside
-    the join, before de-duplication.
+    the join, before de-duplication. Keys holding a large share of the postings
+    (a dense cell with a common term) are split across ``salt_buckets`` tasks.
     """
     other = "B" if replicated_side == "A" else "A"
     cols = ["id", "x", "y", "n_terms"]
@@ -202,7 +275,12 @@ def _pairs_from_postings(
         *key, *[F.col(c).alias(f"r_{c}") for c in cols]
     )
     hom = home.filter(F.col("side") == other).select(*key, *[F.col(c).alias(f"h_{c}") for c in cols])
-    joined = rep.join(hom, key)
+    if hot_cells:
+        spark = home.sparkSession
+        hot = spark.createDataFrame(hot_cells, "cell_x long, cell_y long, _split_left boolean")
+        joined = salted_join(rep, hom, key, "r_id", "h_id", hot=hot, buckets=salt_buckets, hot_key=["cell_x", "cell_y"])
+    else:
+        joined = rep.join(hom, key)
     ra, rb = ("r_", "h_") if replicated_side == "A" else ("h_", "r_")
     dist = euclidean(F.col(f"{ra}x"), F.col(f"{ra}y"), F.col(f"{rb}x"), F.col(f"{rb}y"))
     joined = joined.select(
@@ -266,7 +344,9 @@ def distance_join(records: DataFrame, d: float) -> DataFrame:
     )
 
 
-def similarity_join(records: DataFrame, d: float, s: float, replicate: str = "auto") -> DataFrame:
+def similarity_join(
+    records: DataFrame, d: float, s: float, replicate: str = "auto", salt_buckets: int = SALT_BUCKETS
+) -> DataFrame:
     """Exact ``a_id, b_id, distance, similarity`` of all pairs with distance <= d and Jaccard >= s.
 
     Equals the plain cross join with both predicates. Records with empty term sets
@@ -278,9 +358,10 @@ def similarity_join(records: DataFrame, d: float, s: float, replicate: str = "au
     if float(s) == 0.0:
         return distance_join(records, d)
     live = records.filter(F.size("terms") > 0)
-    side = choose_replicated(live, s, replicate)
-    home = prefix_postings(live, s, d * (1 + _CELL_PAD))
-    pairs = _pairs_from_postings(home, ["cell_x", "cell_y", "term"], side, d, s)
+    cell = d * (1 + _CELL_PAD)
+    side, hot_cells = join_layout(live, s, cell, replicate)
+    home = prefix_postings(live, s, cell)
+    pairs = _pairs_from_postings(home, ["cell_x", "cell_y", "term"], side, d, s, salt_buckets, hot_cells)
     return _with_similarity(pairs, live).filter(F.col("similarity") >= F.lit(float(s)))
 
 

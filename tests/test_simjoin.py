@@ -168,3 +168,18 @@ def test_join_plan_has_no_cross_product_or_python(spark):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
     assert F is not None
+
+
+def test_salted_join_equals_plain_join_under_a_hot_key(spark):
+    from linegrain.operators.skew import hot_keys, salted_join
+
+    rng = random.Random(2)
+    left = [(i, "hot" if i % 3 else f"k{rng.randint(0, 50)}") for i in range(3000)]
+    right = [(1000 + i, "hot" if i % 4 == 0 else f"k{rng.randint(0, 50)}") for i in range(400)]
+    ldf = spark.createDataFrame(left, "lid long, key string")
+    rdf = spark.createDataFrame(right, "rid long, key string")
+    hot = {r.key for r in hot_keys(ldf, rdf, ["key"], 10).collect()}
+    assert "hot" in hot and len(hot) < 10
+    got = sorted(tuple(r) for r in salted_join(ldf, rdf, ["key"], "lid", "rid", buckets=8, max_hot_keys=10).collect())
+    want = sorted(tuple(r) for r in ldf.join(rdf, "key").collect())
+    assert got == want
