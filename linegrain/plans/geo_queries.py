@@ -218,3 +218,58 @@ SIMILARITY_REPORT_LINES_SQL = _pairs_with(
     "SELECT row_number() OVER (ORDER BY a_id, b_id) AS sort_key, a_id, b_id, "
     f"printf('(A%d,B%d):%.6f,%.6f', a_id, b_id, distance, similarity) AS value FROM ({_MATCHES}) m",
 )
+
+# Rarest-first order, prefixes and postings for s = 0.5: prefix_len = n - ceil(n/2) + 1.
+_PREFIX_SQL = f"""
+ordered AS (
+  SELECT c.side, c.id, len(c.terms)::INTEGER AS n_terms,
+         coalesce((SELECT list(u.term ORDER BY f.doc_freq, u.term)
+                   FROM (SELECT unnest(c.terms) AS term) u JOIN freqs f USING (term)), []) AS ordered_terms
+  FROM cur c),
+prefixes AS (
+  SELECT side, id, n_terms, ordered_terms,
+         CASE WHEN n_terms = 0 THEN 0 ELSE n_terms - ceil(n_terms * {SIMILARITY})::INTEGER + 1 END::INTEGER AS prefix_len
+  FROM ordered),
+home AS (
+  SELECT p.side, p.id, unnest(p.ordered_terms[1:p.prefix_len]) AS term,
+         floor(c.x / {DISTANCE})::BIGINT AS cell_x, floor(c.y / {DISTANCE})::BIGINT AS cell_y
+  FROM prefixes p JOIN cur c USING (side, id) WHERE p.prefix_len > 0)"""
+
+
+def _prefix_with(body: str) -> str:
+    return f"WITH {GEO_SQL},{_PREFIX_SQL}\n{body}"
+
+
+GEO_RECORD_TERM_ORDER_SQL = _prefix_with("SELECT side, id, n_terms, ordered_terms FROM ordered")
+GEO_RECORD_PREFIXES_SQL = _prefix_with(
+    "SELECT side, id, prefix_len, CASE WHEN prefix_len = 0 THEN [] ELSE ordered_terms[1:prefix_len] END AS prefix FROM prefixes"
+)
+GEO_HOME_POSTINGS_SQL = _prefix_with("SELECT side, id, term, cell_x, cell_y FROM home")
+GEO_NEIGHBOUR_POSTINGS_SQL = _prefix_with(
+    "SELECT side, id, term, cell_x + dx AS cell_x, cell_y + dy AS cell_y FROM home, "
+    "(SELECT unnest([-1, 0, 1]) AS dx), (SELECT unnest([-1, 0, 1]) AS dy)"
+)
+PREFIX_VOLUME_SQL = _prefix_with(
+    "SELECT s.side, coalesce(t.total, 0)::BIGINT AS prefix_total, "
+    "CASE WHEN s.side = 'A' THEN coalesce(a.total, 0) < coalesce(b.total, 0) "
+    "ELSE NOT (coalesce(a.total, 0) < coalesce(b.total, 0)) END AS replicated "
+    "FROM (SELECT unnest(['A', 'B']) AS side) s "
+    "LEFT JOIN (SELECT side, sum(prefix_len) AS total FROM prefixes GROUP BY side) t USING (side), "
+    "(SELECT sum(prefix_len) AS total FROM prefixes WHERE side = 'A') a, "
+    "(SELECT sum(prefix_len) AS total FROM prefixes WHERE side = 'B') b"
+)
+CANDIDATE_PAIRS_SQL = _prefix_with(
+    """
+SELECT a_id, b_id, distance,
+       CASE WHEN na + nb - shared = 0 THEN 1.0 ELSE shared / (na + nb - shared)::DOUBLE END AS similarity
+FROM (
+  SELECT k.a_id, k.b_id,
+         sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance,
+         len(a.terms) AS na, len(b.terms) AS nb, len(list_intersect(a.terms, b.terms)) AS shared
+  FROM (SELECT DISTINCT ha.id AS a_id, hb.id AS b_id
+        FROM home ha JOIN home hb
+          ON ha.side = 'A' AND hb.side = 'B' AND ha.term = hb.term
+         AND abs(ha.cell_x - hb.cell_x) <= 1 AND abs(ha.cell_y - hb.cell_y) <= 1) k
+  JOIN cur a ON a.side = 'A' AND a.id = k.a_id
+  JOIN cur b ON b.side = 'B' AND b.id = k.b_id) s"""
+)

@@ -260,3 +260,11 @@ TOPIC_REPORT_LINES_SQL = _with(
     )
     + ") t GROUP BY period, period_total"
 )
+TOPIC_REPORT_NESTED_SQL = _with(
+    "SELECT period, period_total, list({'term': term, 'term_count': term_count} ORDER BY rank) AS terms FROM ("
+    + _RANKED_PERIOD_TERMS.format(
+        counts=f"SELECT period, term, count(*) AS term_count FROM term_rows WHERE term IN {_TOPIC_SET} GROUP BY period, term",
+        k=TOP_K,
+    )
+    + ") t GROUP BY period, period_total"
+)

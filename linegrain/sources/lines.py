@@ -138,3 +138,11 @@ def part_index(file_name: str) -> int:
     if not m:
         raise ValueError(f"not a part file: {file_name}")
     return int(m.group(1))
+
+
+#: The same rows in DuckDB SQL, over views named like the tables.
+CLEAN_LINES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source, line_id, "
+    f"CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS value FROM {t}"
+    for t in LINE_TABLES
+)
