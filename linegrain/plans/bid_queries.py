@@ -136,3 +136,12 @@ BID_SUMMARY_JOB_SQL = _with(
     "UNION ALL SELECT * FROM (SELECT 'top_auctions', row_number() OVER (ORDER BY n_bids DESC, auction_id), auction_id, n_bids "
     f"FROM per_auction ORDER BY n_bids DESC, auction_id LIMIT {TOP_N})"
 )
+BID_INGEST_INCREMENTAL_SQL = _with(
+    "SELECT b.line_id, l.file_name, l.received_at, b.auction_id, b.bid, b.bid_time, b.bidder, b.bidder_rate, "
+    "b.open_bid, b.price, b.item_type, b.days_to_live FROM bids b JOIN bid_lines l USING (line_id)"
+)
+BIDS_PER_AUCTION_STREAMING_SQL = BIDS_PER_AUCTION_SQL
+BIDS_PER_ITEM_TYPE_STREAMING_SQL = _with(
+    "SELECT item_type, count(*) AS n_bids, (SELECT count(DISTINCT item_type) FROM bids) AS n_item_types "
+    "FROM bids GROUP BY item_type"
+)

@@ -273,3 +273,10 @@ FROM (
   JOIN cur a ON a.side = 'A' AND a.id = k.a_id
   JOIN cur b ON b.side = 'B' AND b.id = k.b_id) s"""
 )
+SIMILARITY_JOIN_JOB_SQL = _pairs_with(
+    DISTANCE,
+    "SELECT row_number() OVER (ORDER BY a_id, b_id) AS line_no, "
+    f"printf('(A%d,B%d):%.6f,%.6f', a_id, b_id, distance, similarity) AS value FROM ({_MATCHES}) m",
+)
+GEO_RECORDS_UPSERT_SQL = GEO_CURRENT_RECORDS_SQL
+SIMILARITY_JOIN_INCREMENTAL_SQL = SIMILARITY_JOIN_SQL

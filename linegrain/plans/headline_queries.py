@@ -268,3 +268,19 @@ TOPIC_REPORT_NESTED_SQL = _with(
     )
     + ") t GROUP BY period, period_total"
 )
+TOPIC_TERMS_JOB_SQL = (
+    f"WITH {PARSED_HEADLINES_SQL},\nr AS ("
+    + _RANKED_PERIOD_TERMS.format(
+        counts=f"SELECT period, term, count(*) AS term_count FROM term_rows WHERE term IN {_TOPIC_SET} GROUP BY period, term",
+        k=TOP_K,
+    )
+    + ")\nSELECT row_number() OVER (ORDER BY period, pos) AS line_no, value FROM ("
+    "SELECT DISTINCT period, 0 AS pos, period || ':' || period_total::VARCHAR AS value FROM r "
+    "UNION ALL SELECT period, rank AS pos, term || chr(9) || term_count::VARCHAR FROM r) l"
+)
+HEADLINE_INGEST_INCREMENTAL_SQL = (
+    f"WITH {PARSED_HEADLINES_SQL}\n"
+    "SELECT p.line_id, h.file_name, h.loaded_at, p.period, p.terms FROM parsed p JOIN headline_lines h USING (line_id)"
+)
+DOC_FREQUENCY_STREAMING_SQL = HEADLINE_DOC_FREQUENCY_SQL
+TOPIC_TERMS_STREAMING_SQL = TOPIC_TERMS_BY_YEAR_SQL
