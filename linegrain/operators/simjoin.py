@@ -56,6 +56,31 @@ def joint_doc_frequency(records: DataFrame) -> DataFrame:
     )
 
 
+def term_order(freqs: DataFrame) -> DataFrame:
+    """``term, doc_freq, term_rank``: gap-free 0-based rank by frequency, then term.
+
+    The vocabulary is range-partitioned and numbered from per-partition counts, so
+    it is never sorted in one task.
+    """
+    from linegrain.operators.ranking import dense_positions
+
+    return dense_positions(freqs, ["doc_freq", "term"], "term_rank", base=0).select("term", "doc_freq", "term_rank")
+
+
+def verify_pairs(pairs: DataFrame, d: float, s: float) -> DataFrame:
+    """Keep pairs with ``distance <= d`` and ``similarity >= s`` (both inclusive).
+
+    ``pairs`` holds ``a_id, b_id, ax, ay, bx, by, a_terms, b_terms``; the result is
+    ``a_id, b_id, distance, similarity``. Distance is tested first, as it is cheaper.
+    """
+    dist = euclidean(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
+    near = pairs.select("a_id", "b_id", dist.alias("distance"), "a_terms", "b_terms").filter(
+        F.col("distance") <= F.lit(float(d))
+    )
+    scored = near.select("a_id", "b_id", "distance", jaccard(F.col("a_terms"), F.col("b_terms")).alias("similarity"))
+    return scored.filter(F.col("similarity") >= F.lit(float(s)))
+
+
 def record_term_order(records: DataFrame, freqs: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """``side, id, [carry...], n_terms, ordered_terms``: each record's terms, rarest first, then by term.
 

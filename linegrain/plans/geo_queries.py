@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from linegrain.functions.text import WHITESPACE_CLASS, WHITESPACE_RUN
 from linegrain.operators import simjoin as J
-from linegrain.operators.ranking import dense_positions
 from linegrain.plans import jobs, reports
 from linegrain.session import new_run_dir
 from linegrain.sources.geo import current_records, geo_rejects as _geo_rejects
@@ -54,8 +53,7 @@ def geo_joint_doc_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geo_term_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``term, doc_freq, term_rank``: gap-free 0-based rank, rarest first, then by term."""
-    freqs = J.joint_doc_frequency(_current(spark, tables_dir))
-    return dense_positions(freqs, ["doc_freq", "term"], "term_rank", base=0).select("term", "doc_freq", "term_rank")
+    return J.term_order(J.joint_doc_frequency(_current(spark, tables_dir)))
 
 
 def geo_record_term_order(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,6 +48,21 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(strip_cr("value").alias("value"))
 
 
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered text files (a folder, a glob or one file) in the frame the parsers take.
+
+    Returns ``line_id, file_name, line`` with the line as read (a CRLF file's lines
+    keep their ``\r``, which the parsers remove). ``line_id`` is unique, and
+    ascends with the line's position within its file; it is not dense.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path)
+    return raw.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Atomic output on any Hadoop file system
 

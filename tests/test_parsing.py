@@ -76,3 +76,42 @@ def test_bids(spark):
     }
     rej = {r.line_id: r.n_fields for r in classify_bids(df).filter("not valid").collect()}
     assert rej == {2: 9, 3: 1, 4: 3, 5: 10}
+
+
+def test_text_files_round_trip(spark):
+    import os
+    import tempfile
+
+    from linegrain.sources.lines import read_line_files, read_text_lines, write_lines
+
+    folder = tempfile.mkdtemp(prefix="text-files-")
+    # Made-up headline files: one with CRLF endings, one with LF.
+    with open(os.path.join(folder, "a.txt"), "wb") as f:
+        f.write(b"20030101,Court rules\r\n20030102,court rules again\r\n")
+    with open(os.path.join(folder, "b.txt"), "wb") as f:
+        f.write(b"20040101,council  meets\nno comma here\n")
+    lines = read_line_files(spark, folder)
+    assert lines.count() == 4 and lines.select("line_id").distinct().count() == 4
+    parsed = {(r.period, tuple(r.terms)) for r in parse_headlines(lines).collect()}
+    assert parsed == {("2003", ("court", "rules")), ("2003", ("again", "court", "rules")), ("2004", ("council", "meets"))}
+    assert {r.value for r in read_text_lines(spark, folder).collect()} == {
+        "20030101,Court rules", "20030102,court rules again", "20040101,council  meets", "no comma here"
+    }
+    out = os.path.join(folder, "out")
+    df = spark.createDataFrame([(i, f"line {i}") for i in range(50)], "k int, value string")
+    write_lines(df, out, ["k"], single_file=False, num_parts=4)
+    names = sorted(n for n in os.listdir(out) if n.startswith("part-"))
+    text = "".join(open(os.path.join(out, n)).read() for n in names)
+    assert text == "".join(f"line {i}\n" for i in range(50))
+
+
+def test_bid_summary_names_its_answers(spark):
+    from linegrain.operators.bids import bid_summary
+
+    rows = [("9", "watch"), ("10", "watch"), ("10", "Watch"), ("10", "watch ")]
+    bids = spark.createDataFrame(rows, "auction_id string, item_type string")
+    got = bid_summary(bids)
+    assert got["distinct_item_types"].first().n_item_types == 3
+    assert tuple(got["max_auction_by_id"].first()) == ("9", 1)
+    assert tuple(got["max_auction_by_bids"].first()) == ("10", 3)
+    assert [tuple(r) for r in got["top_auctions"].collect()] == [(1, "10", 3), (2, "9", 1)]

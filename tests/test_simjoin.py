@@ -183,3 +183,14 @@ def test_salted_join_equals_plain_join_under_a_hot_key(spark):
     got = sorted(tuple(r) for r in salted_join(ldf, rdf, ["key"], "lid", "rid", buckets=8, max_hot_keys=10).collect())
     want = sorted(tuple(r) for r in ldf.join(rdf, "key").collect())
     assert got == want
+
+
+def test_verify_pairs_and_term_order(spark):
+    pairs = spark.createDataFrame(
+        [(1, 2, 0.0, 0.0, 3.0, 4.0, ["p", "q"], ["p"]), (1, 3, 0.0, 0.0, 3.0, 4.1, ["p"], ["p"])],
+        "a_id long, b_id long, ax double, ay double, bx double, by double, a_terms array<string>, b_terms array<string>",
+    )
+    assert [tuple(r) for r in J.verify_pairs(pairs, 5.0, 0.5).collect()] == [(1, 2, 5.0, 0.5)]
+    freqs = spark.createDataFrame([("b", 2), ("a", 2), ("c", 1)], "term string, doc_freq long")
+    got = sorted(tuple(r) for r in J.term_order(freqs).collect())
+    assert got == [("a", 2, 1), ("b", 2, 2), ("c", 1, 0)]
