@@ -6,7 +6,7 @@ like the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linegrain.operators import bids as B
@@ -14,6 +14,7 @@ from linegrain.operators import sketches
 from linegrain.plans import jobs
 from linegrain.session import new_run_dir
 from linegrain.sources.bids import bid_rejects as _bid_rejects
+from linegrain.sources.bids import classify_bids
 from linegrain.sources.bids import read_bids as _read_bids
 from linegrain.sources.lines import read_table
 
@@ -82,6 +83,29 @@ def approx_bids_per_auction_top(
     return top.select(F.col("position").cast("int"), "auction_id", "n_bids_estimate")
 
 
+def bid_rejects_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_name, n_lines, n_bids, n_headers, n_rejects``: how clean each delivered bid file is."""
+    classified = classify_bids(_lines(spark, tables_dir))
+    header = F.split(F.col("value"), ",", 2).getItem(0) == "auctionid"
+    return classified.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("valid"), F.lit(1))).alias("n_bids"),
+        F.count(F.when(~F.col("valid") & header, F.lit(1))).alias("n_headers"),
+        F.count(F.when(~F.col("valid"), F.lit(1))).alias("n_rejects"),
+    )
+
+
+def top_bidders(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """``position, bidder, n_bids``: the ``n`` bidder handles with most bids, ties by handle."""
+    bids = _bids(spark, tables_dir).filter(F.col("bidder").isNotNull())
+    per_bidder = bids.groupBy("bidder").agg(F.count(F.lit(1)).alias("n_bids"))
+    order = [F.desc("n_bids"), F.asc("bidder")]
+    # At most n rows reach the window.
+    return per_bidder.orderBy(*order).limit(n).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "bidder", "n_bids"
+    )
+
+
 def bid_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``answer, position, item, n``: the four auction answers, each written as its own output."""
     out = new_run_dir(spark, "bid_summary_job") + "/summary"
@@ -145,3 +169,13 @@ BIDS_PER_ITEM_TYPE_STREAMING_SQL = _with(
     "SELECT item_type, count(*) AS n_bids, (SELECT count(DISTINCT item_type) FROM bids) AS n_item_types "
     "FROM bids GROUP BY item_type"
 )
+BID_REJECTS_PER_FILE_SQL = _with(
+    "SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE valid) AS n_bids, "
+    "count(*) FILTER (WHERE NOT valid AND f[1] = 'auctionid') AS n_headers, "
+    "count(*) FILTER (WHERE NOT valid) AS n_rejects FROM classified GROUP BY file_name"
+)
+TOP_BIDDERS_SQL = _with(
+    "SELECT row_number() OVER (ORDER BY n_bids DESC, bidder)::INTEGER AS position, bidder, n_bids FROM "
+    "(SELECT bidder, count(*) AS n_bids FROM bids WHERE bidder IS NOT NULL GROUP BY bidder) "
+    "ORDER BY n_bids DESC, bidder LIMIT 10"
+)

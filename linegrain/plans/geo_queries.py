@@ -41,6 +41,13 @@ def geo_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _geo_rejects(*_sides(spark, tables_dir))
 
 
+def geo_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``side, line_id, reason, value``: each malformed geo line with the first rule it breaks."""
+    from linegrain.sources.geo import geo_reject_reasons as _reasons
+
+    return _reasons(*_sides(spark, tables_dir))
+
+
 def geo_current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``side, id, x, y, terms, line_id``: the latest loaded valid version of each record."""
     return _current(spark, tables_dir)
@@ -278,3 +285,9 @@ SIMILARITY_JOIN_JOB_SQL = _pairs_with(
 )
 GEO_RECORDS_UPSERT_SQL = GEO_CURRENT_RECORDS_SQL
 SIMILARITY_JOIN_INCREMENTAL_SQL = SIMILARITY_JOIN_SQL
+GEO_REJECT_REASONS_SQL = _with(
+    "SELECT side, line_id, CASE "
+    f"WHEN value IS NULL OR regexp_replace(value, {_TRIM}) = '' THEN 'empty' "
+    "WHEN len(f) <> 3 THEN 'field_count' WHEN pid IS NULL THEN 'id' ELSE 'coordinates' END AS reason, value "
+    "FROM classified WHERE NOT valid"
+)

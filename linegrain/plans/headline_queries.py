@@ -16,6 +16,7 @@ from linegrain.operators.topics import period_totals, top_terms_per_period as _t
 from linegrain.operators.topics import topic_terms_by_period
 from linegrain.plans import jobs, reports
 from linegrain.session import new_run_dir
+from linegrain.sources.headlines import classify_headlines
 from linegrain.sources.headlines import headline_rejects as _headline_rejects
 from linegrain.sources.headlines import parse_headlines as _parse_headlines
 from linegrain.sources.lines import read_table
@@ -168,6 +169,16 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 20, eps: flo
     return top.select(F.col("rank").cast("long"), "term", "doc_freq_estimate")
 
 
+def headline_rejects_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_name, loaded_at, n_lines, n_rejects``: lines without a comma per delivered file."""
+    classified = classify_headlines(_lines(spark, tables_dir))
+    return classified.groupBy("file_name").agg(
+        F.max("loaded_at").alias("loaded_at"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(~F.col("valid"), F.lit(1))).alias("n_rejects"),
+    )
+
+
 def topic_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line_no, value`` of the yearly topic report written as one file (n=1, m=5, k=5)."""
     out = new_run_dir(spark, "topic_terms_job") + "/report"
@@ -284,3 +295,8 @@ HEADLINE_INGEST_INCREMENTAL_SQL = (
 )
 DOC_FREQUENCY_STREAMING_SQL = HEADLINE_DOC_FREQUENCY_SQL
 TOPIC_TERMS_STREAMING_SQL = TOPIC_TERMS_BY_YEAR_SQL
+HEADLINE_REJECTS_PER_FILE_SQL = _with(
+    "SELECT c.file_name, max(h.loaded_at) AS loaded_at, count(*) AS n_lines, "
+    "count(*) FILTER (WHERE strpos(c.v, ',') = 0) AS n_rejects "
+    "FROM cleaned c JOIN headline_lines h USING (line_id) GROUP BY c.file_name"
+)

@@ -29,7 +29,9 @@ def classify_geo(lines: DataFrame, side: str) -> DataFrame:
     into exactly three fields; the first is one tag character and an all-digit id
     (leading zeros allowed); the second, without leading ``(`` and trailing ``)``,
     is two finite numbers separated by one comma; the third holds the terms, which
-    keep their case. The side comes from the table, never from the tag.
+    keep their case. The side comes from the table, never from the tag. ``reason``
+    names the first rule a malformed line breaks: ``empty``, ``field_count``,
+    ``id`` or ``coordinates`` (not two finite numbers).
     """
     fields = F.split(trim_whitespace(F.col("value")), "#", -1)
     f1 = F.get(fields, 0)
@@ -41,6 +43,7 @@ def classify_geo(lines: DataFrame, side: str) -> DataFrame:
     df = (
         lines.withColumn("side", F.lit(side))
         .withColumn("value", strip_cr("line"))
+        .withColumn("_blank", F.coalesce(trim_whitespace(F.col("value")) == "", F.lit(True)))
         .withColumn("_n_fields", F.size(fields))
         .withColumn("_id", F.when(id_text != "", id_text.try_cast("long")))
         .withColumn("_n_xy", F.size(xy))
@@ -61,9 +64,17 @@ def classify_geo(lines: DataFrame, side: str) -> DataFrame:
         .withColumn("x", F.when(F.col("valid"), F.col("_x")))
         .withColumn("y", F.when(F.col("valid"), F.col("_y")))
         .withColumn("terms", F.when(F.col("valid"), term_set(f3, lowercase=False)))
-        .drop("_n_fields", "_id", "_n_xy", "_x", "_y")
+        .withColumn(
+            "reason",
+            F.when(F.col("valid"), F.lit(None).cast("string"))
+            .when(F.col("_blank"), F.lit("empty"))
+            .when(F.col("_n_fields") != 3, F.lit("field_count"))
+            .when(F.col("_id").isNull(), F.lit("id"))
+            .otherwise(F.lit("coordinates")),
+        )
+        .drop("_blank", "_n_fields", "_id", "_n_xy", "_x", "_y")
     )
-    return evaluate_once(out, ["value", "valid", "id", "x", "y", "terms"])
+    return evaluate_once(out, ["value", "valid", "id", "x", "y", "terms", "reason"])
 
 
 def _both_sides(a_lines: DataFrame, b_lines: DataFrame) -> DataFrame:
@@ -95,6 +106,11 @@ def geo_rejects(a_lines: DataFrame, b_lines: DataFrame) -> DataFrame:
     return _both_sides(a_lines, b_lines).filter(~F.col("valid")).select("side", "line_id", "value")
 
 
+def geo_reject_reasons(a_lines: DataFrame, b_lines: DataFrame) -> DataFrame:
+    """``side, line_id, reason, value`` of every malformed line: the quarantine with its cause."""
+    return _both_sides(a_lines, b_lines).filter(~F.col("valid")).select("side", "line_id", "reason", "value")
+
+
 def current_records(parsed: DataFrame) -> DataFrame:
     """One current version per ``(side, id)``: the latest ``loaded_at``, then the larger ``line_id``.
 

@@ -115,3 +115,20 @@ def test_bid_summary_names_its_answers(spark):
     assert tuple(got["max_auction_by_id"].first()) == ("9", 1)
     assert tuple(got["max_auction_by_bids"].first()) == ("10", 3)
     assert [tuple(r) for r in got["top_auctions"].collect()] == [(1, "10", 3), (2, "9", 1)]
+
+
+def test_geo_reject_reasons(spark):
+    from linegrain.sources.geo import geo_reject_reasons
+
+    rows = [
+        (1, "a", "", None),
+        (2, "a", "A1#(1,2)", None),
+        (3, "a", "Aabc#(1,2)#p", None),
+        (4, "a", "A1#(nan,2)#p", None),
+        (5, "a", "A1#(1;2)#p", None),
+        (6, "a", "A1#(1,2)#p", None),
+        (7, "a", "  \r", None),
+    ]
+    df = spark.createDataFrame(rows, LINES)
+    got = {r.line_id: r.reason for r in geo_reject_reasons(df, df.limit(0)).collect()}
+    assert got == {1: "empty", 2: "field_count", 3: "id", 4: "coordinates", 5: "coordinates", 7: "empty"}
