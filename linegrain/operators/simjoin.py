@@ -36,7 +36,7 @@ MAX_HOT_CELLS = 1000
 
 # Cells used inside the join are this much wider than d, so that rounding in
 # x / d can never put two points at distance <= d two cells apart.
-_CELL_PAD = 1e-9
+CELL_PAD = 1e-9
 
 
 def check_thresholds(d: float, s: float) -> None:
@@ -350,7 +350,7 @@ def distance_join(records: DataFrame, d: float) -> DataFrame:
     Uses the grid alone; empty term sets are included (two empty sets score 1.0).
     """
     check_thresholds(d, 0.0)
-    cell = d * (1 + _CELL_PAD)
+    cell = d * (1 + CELL_PAD)
     base = records.select(
         "side", "id", "x", "y", "terms", grid_cell(F.col("x"), cell).alias("cell_x"), grid_cell(F.col("y"), cell).alias("cell_y")
     )
@@ -383,7 +383,7 @@ def similarity_join(
     if float(s) == 0.0:
         return distance_join(records, d)
     live = records.filter(F.size("terms") > 0)
-    cell = d * (1 + _CELL_PAD)
+    cell = d * (1 + CELL_PAD)
     side, hot_cells = join_layout(live, s, cell, replicate)
     home = prefix_postings(live, s, cell)
     pairs = _pairs_from_postings(home, ["cell_x", "cell_y", "term"], side, d, s, salt_buckets, hot_cells)
@@ -410,7 +410,7 @@ def approx_similarity_join(records: DataFrame, d: float, s: float, n_hashes: int
     if n_hashes < 1:
         raise ValueError("n_hashes must be positive")
     live = records.filter(F.size("terms") > 0)
-    cell = d * (1 + _CELL_PAD)
+    cell = d * (1 + CELL_PAD)
     home = live.select(
         "side",
         "id",
