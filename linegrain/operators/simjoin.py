@@ -215,19 +215,13 @@ def choose_replicated(records: DataFrame, s: float, replicate: str = "auto") ->
     return prefix_volume(lengths).filter("replicated").first()["side"]
 
 
-def join_layout(
-    records: DataFrame, s: float, cell_size: float, replicate: str = "auto", max_hot_cells: int = MAX_HOT_CELLS
-):
-    """Plan the candidate join with one small job over the records.
+def cell_loads(records: DataFrame, s: float, cell_size: float) -> DataFrame:
+    """Per grid cell: records of each side in it (``a_home``, ``b_home``), records of each side
+    in the 3x3 block around it (``a_near``, ``b_near``), and each side's prefix lengths in it.
 
-    Returns the side to replicate and the hot cells: cells that would receive more
-    than ``1/max_hot_cells`` of all postings (home records in the cell plus
-    replicated records landing in it), so fewer than ``max_hot_cells`` of them.
-    Every hot (cell, term) key lies in a hot cell. Each hot cell comes with the
-    side that is larger there, the one to split.
+    One pass over the records (the block counts replicate each record nine times, as
+    the join would), partially aggregated before the shuffle.
     """
-    if replicate not in ("auto", "A", "B"):
-        raise ValueError("replicate must be 'auto', 'A' or 'B'")
     base = records.select(
         "side",
         grid_cell(F.col("x"), cell_size).alias("cell_x"),
@@ -246,7 +240,24 @@ def join_layout(
         zero.alias("a_plen"), zero.alias("b_plen"),
     )
     cols = ["a_home", "b_home", "a_near", "b_near", "a_plen", "b_plen"]
-    per_cell = home.unionByName(near).groupBy("cell_x", "cell_y").agg(*[F.sum(c).alias(c) for c in cols])
+    return home.unionByName(near).groupBy("cell_x", "cell_y").agg(*[F.sum(c).cast("long").alias(c) for c in cols])
+
+
+def join_layout(
+    records: DataFrame, s: float, cell_size: float, replicate: str = "auto", max_hot_cells: int = MAX_HOT_CELLS
+):
+    """Plan the candidate join with one small job over the records.
+
+    Returns the side to replicate and the hot cells: cells that would receive more
+    than ``1/max_hot_cells`` of all postings (home records in the cell plus
+    replicated records landing in it), so fewer than ``max_hot_cells`` of them.
+    Every hot (cell, term) key lies in a hot cell. Each hot cell comes with the
+    side that is larger there, the one to split.
+    """
+    if replicate not in ("auto", "A", "B"):
+        raise ValueError("replicate must be 'auto', 'A' or 'B'")
+    per_cell = cell_loads(records, s, cell_size)
+    cols = ["a_home", "b_home", "a_near", "b_near", "a_plen", "b_plen"]
     load = F.col("a_home") + F.col("b_home") + F.col("a_near") + F.col("b_near")
     totals = per_cell.agg(F.sum(load).alias("_total"), F.sum("a_plen").alias("_a"), F.sum("b_plen").alias("_b"))
     # `totals` is a single row, so broadcasting it is bounded.

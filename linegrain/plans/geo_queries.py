@@ -7,7 +7,7 @@ they share no pruning logic with the Spark plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linegrain.functions.text import WHITESPACE_CLASS, WHITESPACE_RUN
@@ -120,6 +120,33 @@ def approx_similarity_join(
     return J.approx_similarity_join(_current(spark, tables_dir), d, s)
 
 
+def similarity_join_hot_cells(
+    spark: SparkSession, tables_dir: str, d: float = DISTANCE, s: float = SIMILARITY, k: int = 20
+) -> DataFrame:
+    """``rank, cell_x, cell_y, a_records, b_records, a_nearby, b_nearby, load``: the ``k`` busiest cells.
+
+    Over current records with terms and cells of side ``d``: records of each side in
+    the cell and in the 3x3 block around it; ``load`` is their sum, the postings the
+    join sees there. Ranked by load descending, then cell; sizes the skew handling.
+    """
+    live = _current(spark, tables_dir).filter(F.size("terms") > 0)
+    per_cell = J.cell_loads(live, s, d)
+    load = F.col("a_home") + F.col("b_home") + F.col("a_near") + F.col("b_near")
+    order = [F.desc("load"), F.asc("cell_x"), F.asc("cell_y")]
+    top = per_cell.withColumn("load", load).orderBy(*order).limit(k)
+    # At most k rows reach the window.
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "cell_x",
+        "cell_y",
+        F.col("a_home").alias("a_records"),
+        F.col("b_home").alias("b_records"),
+        F.col("a_near").alias("a_nearby"),
+        F.col("b_near").alias("b_nearby"),
+        "load",
+    )
+
+
 def similarity_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``sort_key, a_id, b_id, value``: the text report of the similarity join."""
     return reports.similarity_report_lines(similarity_join(spark, tables_dir))
@@ -291,3 +318,19 @@ GEO_REJECT_REASONS_SQL = _with(
     "WHEN len(f) <> 3 THEN 'field_count' WHEN pid IS NULL THEN 'id' ELSE 'coordinates' END AS reason, value "
     "FROM classified WHERE NOT valid"
 )
+SIMILARITY_JOIN_HOT_CELLS_SQL = _with(
+    """
+, live AS (SELECT side, floor(x / {d})::BIGINT AS cx, floor(y / {d})::BIGINT AS cy FROM cur WHERE len(terms) > 0),
+home AS (SELECT cx, cy, count(*) FILTER (WHERE side = 'A') AS a_home, count(*) FILTER (WHERE side = 'B') AS b_home
+         FROM live GROUP BY cx, cy),
+near AS (SELECT cx + dx AS cx, cy + dy AS cy, count(*) FILTER (WHERE side = 'A') AS a_near,
+                count(*) FILTER (WHERE side = 'B') AS b_near
+         FROM live, (SELECT unnest([-1, 0, 1]) AS dx), (SELECT unnest([-1, 0, 1]) AS dy) GROUP BY 1, 2),
+per AS (SELECT cx, cy, coalesce(a_home, 0) AS a_home, coalesce(b_home, 0) AS b_home,
+               coalesce(a_near, 0) AS a_near, coalesce(b_near, 0) AS b_near
+        FROM home FULL OUTER JOIN near USING (cx, cy))
+SELECT row_number() OVER (ORDER BY a_home + b_home + a_near + b_near DESC, cx, cy)::INTEGER AS rank,
+       cx AS cell_x, cy AS cell_y, a_home AS a_records, b_home AS b_records, a_near AS a_nearby, b_near AS b_nearby,
+       a_home + b_home + a_near + b_near AS load
+FROM per ORDER BY load DESC, cx, cy LIMIT 20""".replace("{d}", str(DISTANCE))
+)
