@@ -79,3 +79,22 @@ def bid_summary(bids: DataFrame, top_n: int = 5) -> dict[str, DataFrame]:
         "max_auction_by_bids": max_auction_by_bids(per_auction),
         "top_auctions": top_auctions(per_auction, top_n),
     }
+
+
+def top_bidders_per_item_type(bids: DataFrame, n: int = 3) -> DataFrame:
+    """``item_type, position, bidder, n_bids``: the ``n`` busiest bidder handles of each item type.
+
+    Empty handles form no bidder; ties are cut by handle. Planned as a window group
+    limit, so only ``n`` rows per item type leave each task.
+    """
+    counts = (
+        bids.filter(F.col("bidder").isNotNull())
+        .groupBy("item_type", "bidder")
+        .agg(F.count(F.lit(1)).alias("n_bids"))
+    )
+    w = Window.partitionBy("item_type").orderBy(F.desc("n_bids"), F.asc("bidder"))
+    return (
+        counts.withColumn("position", F.row_number().over(w).cast("int"))
+        .filter(F.col("position") <= n)
+        .select("item_type", "position", "bidder", "n_bids")
+    )

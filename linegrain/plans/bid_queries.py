@@ -106,6 +106,11 @@ def top_bidders(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     )
 
 
+def top_bidders_per_item_type(spark: SparkSession, tables_dir: str, n: int = TOP_PER_TYPE) -> DataFrame:
+    """``item_type, position, bidder, n_bids``: the ``n`` busiest bidder handles of each item type."""
+    return B.top_bidders_per_item_type(_bids(spark, tables_dir), n)
+
+
 def bid_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``answer, position, item, n``: the four auction answers, each written as its own output."""
     out = new_run_dir(spark, "bid_summary_job") + "/summary"
@@ -179,3 +184,10 @@ TOP_BIDDERS_SQL = _with(
     "(SELECT bidder, count(*) AS n_bids FROM bids WHERE bidder IS NOT NULL GROUP BY bidder) "
     "ORDER BY n_bids DESC, bidder LIMIT 10"
 )
+TOP_BIDDERS_PER_ITEM_TYPE_SQL = _with(
+    "SELECT item_type, position, bidder, n_bids FROM ("
+    "SELECT item_type, bidder, n_bids, "
+    "row_number() OVER (PARTITION BY item_type ORDER BY n_bids DESC, bidder)::INTEGER AS position "
+    "FROM (SELECT item_type, bidder, count(*) AS n_bids FROM bids WHERE bidder IS NOT NULL GROUP BY item_type, bidder) c) r "
+    f"WHERE position <= {TOP_PER_TYPE}"
+)
