@@ -148,3 +148,24 @@ def test_correction_replaces_pairs(spark):
     simjoin.maintain_similarity_join(spark, src_a, src_b, f"{work}/run")
     pairs = {(r.a_id, r.b_id) for r in simjoin.current_pairs(spark, f"{work}/run/pairs", f"{work}/run/records").collect()}
     assert pairs == {(1, 2)}
+
+
+def test_pairs_for_changes_equal_brute_force(spark):
+    import random
+
+    from test_simjoin import _random_records, brute_force
+
+    recs = _random_records(21, 200, 30, 12, 8)
+    with_versions = [(*r, 1000 + i) for i, r in enumerate(recs)]
+    current = spark.createDataFrame(
+        with_versions, "side string, id long, x double, y double, terms array<string>, line_id long"
+    )
+    rng = random.Random(4)
+    matched = sorted({("A", a) for a, _, _, _ in brute_force(recs, 5.0, 0.5)})
+    by_key = {(r[0], r[1]): r for r in recs}
+    picked = [by_key[k] for k in matched[:5]] + rng.sample(recs, 10)
+    changed = spark.createDataFrame([(r[0], r[1]) for r in picked], "side string, id long")
+    got = {(r.a_id, r.b_id, r.distance, r.similarity) for r in simjoin.pairs_for_changes(changed, current, 5.0, 0.5).collect()}
+    keys = {(r[0], r[1]) for r in picked}
+    want = {p for p in brute_force(recs, 5.0, 0.5) if ("A", p[0]) in keys or ("B", p[1]) in keys}
+    assert got == want and want
