@@ -311,12 +311,7 @@ def _pairs_from_postings(
         *key, *[F.col(c).alias(f"r_{c}") for c in cols]
     )
     hom = home.filter(F.col("side") == other).select(*key, *[F.col(c).alias(f"h_{c}") for c in cols])
-    if hot_cells:
-        spark = home.sparkSession
-        hot = spark.createDataFrame(hot_cells, "cell_x long, cell_y long, _split_left boolean")
-        joined = salted_join(rep, hom, key, "r_id", "h_id", hot=hot, buckets=salt_buckets, hot_key=["cell_x", "cell_y"])
-    else:
-        joined = rep.join(hom, key)
+    joined = _cell_join(rep, hom, key, "r_id", "h_id", hot_cells, salt_buckets)
     ra, rb = ("r_", "h_") if replicated_side == "A" else ("h_", "r_")
     dist = euclidean(F.col(f"{ra}x"), F.col(f"{ra}y"), F.col(f"{rb}x"), F.col(f"{rb}y"))
     joined = joined.select(
@@ -355,31 +350,41 @@ def candidate_pairs(records: DataFrame, d: float, s: float, replicate: str = "B"
     return _with_similarity(pairs, records)
 
 
-def distance_join(records: DataFrame, d: float) -> DataFrame:
+def distance_join(records: DataFrame, d: float, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """All pairs within distance ``d`` whatever their terms: the ``s = 0`` join.
 
     Uses the grid alone; empty term sets are included (two empty sets score 1.0).
+    Hot cells are split across ``salt_buckets`` tasks, as in the similarity join.
     """
     check_thresholds(d, 0.0)
     cell = d * (1 + CELL_PAD)
+    _, hot_cells = join_layout(records, 0.0, cell, "A")
     base = records.select(
         "side", "id", "x", "y", "terms", grid_cell(F.col("x"), cell).alias("cell_x"), grid_cell(F.col("y"), cell).alias("cell_y")
     )
     a = replicate_to_neighbours(base.filter(F.col("side") == "A")).select(
-        "cell_x", "cell_y", F.col("id").alias("a_id"), F.col("x").alias("ax"), F.col("y").alias("ay"), F.col("terms").alias("at")
+        "cell_x", "cell_y", F.col("id").alias("a_id"), F.col("x").alias("ax"), F.col("y").alias("ay"), F.col("terms").alias("ta")
     )
     b = base.filter(F.col("side") == "B").select(
-        "cell_x", "cell_y", F.col("id").alias("b_id"), F.col("x").alias("bx"), F.col("y").alias("by"), F.col("terms").alias("bt")
+        "cell_x", "cell_y", F.col("id").alias("b_id"), F.col("x").alias("bx"), F.col("y").alias("by"), F.col("terms").alias("tb")
     )
+    joined = _cell_join(a, b, ["cell_x", "cell_y"], "a_id", "b_id", hot_cells, salt_buckets)
     dist = euclidean(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
     return (
-        a.join(b, ["cell_x", "cell_y"])
-        .select("a_id", "b_id", dist.alias("distance"), "at", "bt")
+        joined.select("a_id", "b_id", dist.alias("distance"), "ta", "tb")
         .filter(F.col("distance") <= F.lit(float(d)))
-        .select("a_id", "b_id", "distance", jaccard(F.col("at"), F.col("bt")).alias("similarity"))
+        .select("a_id", "b_id", "distance", jaccard(F.col("ta"), F.col("tb")).alias("similarity"))
     )
 
 
+def _cell_join(rep: DataFrame, hom: DataFrame, key: list[str], rep_id: str, hom_id: str, hot_cells, salt_buckets: int):
+    """Equi-join of replicated and home rows on ``key``, splitting the given hot cells."""
+    if not hot_cells or salt_buckets <= 1:
+        return rep.join(hom, key)
+    hot = rep.sparkSession.createDataFrame(hot_cells, "cell_x long, cell_y long, _split_left boolean")
+    return salted_join(rep, hom, key, rep_id, hom_id, hot=hot, buckets=salt_buckets, hot_key=["cell_x", "cell_y"])
+
+
 def similarity_join(
     records: DataFrame, d: float, s: float, replicate: str = "auto", salt_buckets: int = SALT_BUCKETS
 ) -> DataFrame:
@@ -432,5 +437,6 @@ def approx_similarity_join(records: DataFrame, d: float, s: float, n_hashes: int
         grid_cell(F.col("y"), cell).alias("cell_y"),
         F.posexplode(minhash_signature(F.col("terms"), n_hashes)).alias("band", "hash"),
     )
-    pairs = _pairs_from_postings(home, ["cell_x", "cell_y", "band", "hash"], "A", d, s)
+    _, hot_cells = join_layout(live, s, cell, "A")
+    pairs = _pairs_from_postings(home, ["cell_x", "cell_y", "band", "hash"], "A", d, s, hot_cells=hot_cells)
     return _with_similarity(pairs, live).filter(F.col("similarity") >= F.lit(float(s)))
