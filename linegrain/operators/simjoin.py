@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from linegrain.functions.text import explode_values
 from linegrain.operators.skew import salted_join
+from linegrain.session import ensure_checkpoint_dir
 from linegrain.functions.geo import euclidean, grid_cell, jaccard, length_compatible, prefix_length
 
 # Hot join keys are split this many ways (see linegrain.operators.skew); a cell is
@@ -358,6 +359,7 @@ def distance_join(records: DataFrame, d: float, salt_buckets: int = SALT_BUCKETS
     """
     check_thresholds(d, 0.0)
     cell = d * (1 + CELL_PAD)
+    records = _materialise(records.select("side", "id", "x", "y", "terms"))
     _, hot_cells = join_layout(records, 0.0, cell, "A")
     base = records.select(
         "side", "id", "x", "y", "terms", grid_cell(F.col("x"), cell).alias("cell_x"), grid_cell(F.col("y"), cell).alias("cell_y")
@@ -377,6 +379,17 @@ def distance_join(records: DataFrame, d: float, salt_buckets: int = SALT_BUCKETS
     )
 
 
+def _materialise(records: DataFrame) -> DataFrame:
+    """The records written once to the shared checkpoint folder.
+
+    The join plans from them (one small job) and then reads them several times;
+    reading a materialised copy avoids parsing and de-duplicating the input lines
+    again for each use, and cuts the lineage for recovery from lost executors.
+    """
+    ensure_checkpoint_dir(records.sparkSession)
+    return records.checkpoint(eager=True)
+
+
 def _cell_join(rep: DataFrame, hom: DataFrame, key: list[str], rep_id: str, hom_id: str, hot_cells, salt_buckets: int):
     """Equi-join of replicated and home rows on ``key``, splitting the given hot cells."""
     if not hot_cells or salt_buckets <= 1:
@@ -398,7 +411,7 @@ def similarity_join(
     check_thresholds(d, s)
     if float(s) == 0.0:
         return distance_join(records, d)
-    live = records.filter(F.size("terms") > 0)
+    live = _materialise(records.filter(F.size("terms") > 0).select("side", "id", "x", "y", "terms"))
     cell = d * (1 + CELL_PAD)
     side, hot_cells = join_layout(live, s, cell, replicate)
     home = prefix_postings(live, s, cell)
