@@ -16,6 +16,11 @@ Postings carry only ``(id, x, y, n_terms)``; distance and the lossless length
 filter are checked inside the join, pairs are de-duplicated, and only then are the
 term arrays joined back to compute the exact similarity. Input records are
 ``side, id, x, y, terms`` with ``side`` 'A' or 'B' and ids unique per side.
+
+The records are checkpointed once. One small job over them picks the side to
+replicate (the smaller total prefix length) and finds the hot cells, where a dense
+area would put a large share of the postings into one task; those cells are split
+across salt buckets (see :mod:`linegrain.operators.skew`).
 """
 
 from __future__ import annotations
@@ -25,10 +30,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linegrain.functions.geo import euclidean, grid_cell, jaccard, length_compatible, prefix_length
 from linegrain.functions.text import explode_values
 from linegrain.operators.skew import salted_join
 from linegrain.session import ensure_checkpoint_dir
-from linegrain.functions.geo import euclidean, grid_cell, jaccard, length_compatible, prefix_length
 
 # Hot join keys are split this many ways (see linegrain.operators.skew); a cell is
 # hot when it would receive more than 1/MAX_HOT_CELLS of all postings.
