@@ -39,6 +39,8 @@ from linegrain.session import ensure_checkpoint_dir
 # hot when it would receive more than 1/MAX_HOT_CELLS of all postings.
 SALT_BUCKETS = 32
 MAX_HOT_CELLS = 1000
+# ... and when its block holds at least this many records, a task's worth of work.
+MIN_HOT_LOAD = 50_000
 
 # Cells used inside the join are this much wider than d, so that rounding in
 # x / d can never put two points at distance <= d two cells apart.
@@ -250,13 +252,19 @@ def cell_loads(records: DataFrame, s: float, cell_size: float) -> DataFrame:
 
 
 def join_layout(
-    records: DataFrame, s: float, cell_size: float, replicate: str = "auto", max_hot_cells: int = MAX_HOT_CELLS
+    records: DataFrame,
+    s: float,
+    cell_size: float,
+    replicate: str = "auto",
+    max_hot_cells: int = MAX_HOT_CELLS,
+    min_hot_load: int = MIN_HOT_LOAD,
 ):
     """Plan the candidate join with one small job over the records.
 
     Returns the side to replicate and the hot cells: cells that would receive more
     than ``1/max_hot_cells`` of all postings (home records in the cell plus
-    replicated records landing in it), so fewer than ``max_hot_cells`` of them.
+    replicated records landing in it), so fewer than ``max_hot_cells`` of them,
+    and at least ``min_hot_load`` records, so that small cells are never split.
     Every hot (cell, term) key lies in a hot cell. Each hot cell comes with the
     side that is larger there, the one to split.
     """
@@ -268,7 +276,7 @@ def join_layout(
     totals = per_cell.agg(F.sum(load).alias("_total"), F.sum("a_plen").alias("_a"), F.sum("b_plen").alias("_b"))
     # `totals` is a single row, so broadcasting it is bounded.
     joined = per_cell.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-    hot = joined.filter(load * F.lit(max_hot_cells) > F.col("_total")).select(
+    hot = joined.filter((load * F.lit(max_hot_cells) > F.col("_total")) & (load >= F.lit(min_hot_load))).select(
         F.lit(False).alias("is_total"), "cell_x", "cell_y", *cols
     )
     summary = totals.select(
@@ -356,7 +364,9 @@ def candidate_pairs(records: DataFrame, d: float, s: float, replicate: str = "B"
     return _with_similarity(pairs, records)
 
 
-def distance_join(records: DataFrame, d: float, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+def distance_join(
+    records: DataFrame, d: float, salt_buckets: int = SALT_BUCKETS, min_hot_load: int = MIN_HOT_LOAD
+) -> DataFrame:
     """All pairs within distance ``d`` whatever their terms: the ``s = 0`` join.
 
     Uses the grid alone; empty term sets are included (two empty sets score 1.0).
@@ -365,7 +375,7 @@ def distance_join(records: DataFrame, d: float, salt_buckets: int = SALT_BUCKETS
     check_thresholds(d, 0.0)
     cell = d * (1 + CELL_PAD)
     records = _materialise(records.select("side", "id", "x", "y", "terms"))
-    _, hot_cells = join_layout(records, 0.0, cell, "A")
+    _, hot_cells = join_layout(records, 0.0, cell, "A", min_hot_load=min_hot_load)
     base = records.select(
         "side", "id", "x", "y", "terms", grid_cell(F.col("x"), cell).alias("cell_x"), grid_cell(F.col("y"), cell).alias("cell_y")
     )
@@ -404,7 +414,12 @@ def _cell_join(rep: DataFrame, hom: DataFrame, key: list[str], rep_id: str, hom_
 
 
 def similarity_join(
-    records: DataFrame, d: float, s: float, replicate: str = "auto", salt_buckets: int = SALT_BUCKETS
+    records: DataFrame,
+    d: float,
+    s: float,
+    replicate: str = "auto",
+    salt_buckets: int = SALT_BUCKETS,
+    min_hot_load: int = MIN_HOT_LOAD,
 ) -> DataFrame:
     """Exact ``a_id, b_id, distance, similarity`` of all pairs with distance <= d and Jaccard >= s.
 
@@ -415,10 +430,10 @@ def similarity_join(
     """
     check_thresholds(d, s)
     if float(s) == 0.0:
-        return distance_join(records, d)
+        return distance_join(records, d, salt_buckets, min_hot_load)
     live = _materialise(records.filter(F.size("terms") > 0).select("side", "id", "x", "y", "terms"))
     cell = d * (1 + CELL_PAD)
-    side, hot_cells = join_layout(live, s, cell, replicate)
+    side, hot_cells = join_layout(live, s, cell, replicate, min_hot_load=min_hot_load)
     home = prefix_postings(live, s, cell)
     pairs = _pairs_from_postings(home, ["cell_x", "cell_y", "term"], side, d, s, salt_buckets, hot_cells)
     return _with_similarity(pairs, live).filter(F.col("similarity") >= F.lit(float(s)))
@@ -432,7 +447,9 @@ def minhash_signature(terms: Column, n_hashes: int) -> Column:
     )
 
 
-def approx_similarity_join(records: DataFrame, d: float, s: float, n_hashes: int = 8) -> DataFrame:
+def approx_similarity_join(
+    records: DataFrame, d: float, s: float, n_hashes: int = 8, min_hot_load: int = MIN_HOT_LOAD
+) -> DataFrame:
     """Like :func:`similarity_join`, but candidates share a MinHash value instead of a prefix term.
 
     Each record posts ``n_hashes`` values however large its term set, so large sets
@@ -443,7 +460,7 @@ def approx_similarity_join(records: DataFrame, d: float, s: float, n_hashes: int
     check_thresholds(d, s)
     if n_hashes < 1:
         raise ValueError("n_hashes must be positive")
-    live = records.filter(F.size("terms") > 0)
+    live = _materialise(records.filter(F.size("terms") > 0).select("side", "id", "x", "y", "terms"))
     cell = d * (1 + CELL_PAD)
     home = live.select(
         "side",
@@ -455,6 +472,6 @@ def approx_similarity_join(records: DataFrame, d: float, s: float, n_hashes: int
         grid_cell(F.col("y"), cell).alias("cell_y"),
         F.posexplode(minhash_signature(F.col("terms"), n_hashes)).alias("band", "hash"),
     )
-    _, hot_cells = join_layout(live, s, cell, "A")
+    _, hot_cells = join_layout(live, s, cell, "A", min_hot_load=min_hot_load)
     pairs = _pairs_from_postings(home, ["cell_x", "cell_y", "band", "hash"], "A", d, s, hot_cells=hot_cells)
     return _with_similarity(pairs, live).filter(F.col("similarity") >= F.lit(float(s)))

@@ -110,10 +110,19 @@ def _random_records(seed, n, spread, vocab, max_terms):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("replicate", ["A", "B", "auto"])
-def test_random_records_equal_cross_join(spark, seed, replicate):
+@pytest.mark.parametrize("min_hot_load", [0, 50_000])
+def test_random_records_equal_cross_join(spark, seed, replicate, min_hot_load):
     recs = _random_records(seed, 150, 30, 12, 8)
-    for d, s in [(5.0, 0.5), (8.0, 0.3), (3.0, 0.8)]:
-        assert run(spark, recs, d, s, replicate=replicate) == brute_force(recs, d, s), (d, s)
+    for d, s in [(5.0, 0.5), (8.0, 0.3), (3.0, 0.8), (4.0, 0.0)]:
+        got = run(spark, recs, d, s, replicate=replicate, min_hot_load=min_hot_load)
+        assert got == brute_force(recs, d, s, empty_match=(s == 0.0)), (d, s)
+
+
+def test_small_cells_are_not_split(spark):
+    recs = _random_records(1, 150, 30, 12, 8)
+    live = spark.createDataFrame(recs, SCHEMA)
+    assert J.join_layout(live, 0.5, 5.0)[1] == []
+    assert J.join_layout(live, 0.5, 5.0, min_hot_load=0)[1]
 
 
 def test_swapped_sides_give_swapped_pairs(spark):
@@ -128,7 +137,7 @@ def test_approximate_join_is_a_subset_with_high_recall(spark):
     recs = _random_records(11, 300, 25, 15, 8)
     df = spark.createDataFrame(recs, SCHEMA)
     exact = brute_force(recs, 6.0, 0.5)
-    approx = {tuple(r) for r in J.approx_similarity_join(df, 6.0, 0.5).collect()}
+    approx = {tuple(r) for r in J.approx_similarity_join(df, 6.0, 0.5, min_hot_load=0).collect()}
     assert approx <= exact
     assert len(approx) >= 0.95 * len(exact)
 
