@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linegrain.llm.rows import KEY, saved, with_key
+from linegrain.llm.rows import KEY, may_hold, member_filter, saved, with_key
 
 #: Different surroundings that make a template boilerplate.
 MIN_CONTEXTS = 20
@@ -34,7 +34,6 @@ SIMILARITY = 0.8
 MAX_LOSS = 0.5
 
 _DIGIT = re.compile(r"\d")
-_FILTER_BITS = 26
 
 
 def _hash(text: str) -> int:
@@ -79,29 +78,15 @@ def _recurring(rows: DataFrame, by: str, min_contexts: int) -> DataFrame:
     return rows.groupBy(by, "around").agg(F.lit(1)).groupBy(by).agg(F.count("*").alias("n")).filter(F.col("n") >= min_contexts).select(by)
 
 
-def _filter_of(leaves: DataFrame) -> np.ndarray:
-    """A bit set of 8 MB that holds every leaf, and few others while leaves are few."""
-    byte = F.shiftrightunsigned("leaf", 64 - _FILTER_BITS + 3)
-    bit = F.shiftrightunsigned("leaf", 64 - _FILTER_BITS).bitwiseAND(F.lit(7))
-    found = leaves.groupBy(byte.alias("byte")).agg(F.bit_or(F.pow(F.lit(2), bit).cast("int")).alias("bits")).toPandas()
-    bits = np.zeros(1 << _FILTER_BITS - 3, np.uint8)
-    bits[found["byte"]] = found["bits"]
-    return bits
-
-
 def _lines_of(docs: DataFrame, leaves: DataFrame) -> DataFrame:
     """``(key), at, leaf, words`` of the lines that reach the given leaves."""
-    known = _filter_of(leaves)
+    known = member_filter(leaves, "leaf")
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shift, mask = 64 - _FILTER_BITS, (1 << _FILTER_BITS) - 1
         for batch in batches:
-            out = []
-            for k1, k2, text in zip(*(batch[c] for c in batch)):
-                for at, leaf, words in parse_lines(text):
-                    bit = leaf >> shift & mask
-                    if known[bit >> 3] >> (bit & 7) & 1:
-                        out.append((k1, k2, at, leaf, words))
+            rows = [(k1, k2, *line) for k1, k2, text in zip(*(batch[c] for c in batch)) for line in parse_lines(text)]
+            wanted = may_hold(known, np.array([r[3] for r in rows], np.int64))
+            out = [r for r, w in zip(rows, wanted) if w]
             yield pd.DataFrame(out, columns=[*KEY, "at", "leaf", "words"])
 
     schema = f"{KEY[0]} long, {KEY[1]} int, at int, leaf long, words array<string>"

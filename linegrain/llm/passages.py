@@ -9,8 +9,9 @@ bytes: equal passages stay neighbours, and no text has to be shipped to sort it.
 Most positions never reach that step. Every window of ``length`` bytes names one anchor,
 the byte string of half its length with the smallest hash. Equal windows have equal
 anchors, so an anchor seen once rules out all of its windows, and where all windows of an
-anchor are alike they are settled together. Only where they differ, at the edges of copied
-text, are positions looked at one by one.
+anchor are alike they are settled together. Where they differ, at the edges of copied text,
+the same is done for small blocks of windows, and only what is still open after that is
+looked at position by position.
 """
 
 from __future__ import annotations
@@ -22,13 +23,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linegrain.llm.rows import KEY, saved, stored, with_key
+from linegrain.llm.rows import KEY, may_hold, member_filter, saved, stored, with_key
 
 #: Bytes of a document that are fingerprinted at once; it bounds a task's memory.
 SEGMENT = 1 << 20
 
+#: Windows in a block.
+BLOCK = 16
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _ROW = [*KEY, "id"]
+_RUNS = f"{KEY[0]} long, {KEY[1]} int, id long, start long, count long, offset long, anchor long, span long"
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -79,7 +84,9 @@ def _segments(text: str, length: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def anchors(text: str, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """``start, count, anchor, span`` of each run of windows with the same anchor.
+    """``start, count, offset, anchor, span`` of each run of windows with the same anchor.
+
+    ``offset`` is the distance from the first window's start to the anchor.
 
     ``span`` is the fingerprint of all bytes that the run's windows cover.
     """
@@ -93,53 +100,97 @@ def anchors(text: str, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         starts = np.concatenate([[0], np.nonzero(np.diff(at))[0] + 1])
         counts = np.diff(np.append(starts, len(at)))
         span = prints.of(starts, counts + length - 1)
-        yield first + starts, counts, grams[at[starts]].view(np.int64), span.view(np.int64)
+        yield first + starts, counts, at[starts] - starts, grams[at[starts]].view(np.int64), span.view(np.int64)
+
+
+def _runs_table(batch: pd.DataFrame, rows: list[int], sizes: list[int], parts: list) -> pd.DataFrame:
+    """Runs of a batch: ``parts`` are their columns, ``sizes`` how many are in each, ``rows`` whose they are."""
+    at = np.repeat(rows, sizes)
+    names = ["start", "count", "offset", "anchor", "span"]
+    return pd.DataFrame({k: batch[k].to_numpy()[at] for k in _ROW} | {n: np.concatenate(c) for n, c in zip(names, zip(*parts))})
 
 
 def _scan(docs: DataFrame, length: int) -> DataFrame:
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["start", "count", "anchor", "span"]
         for batch in batches:
-            out, rows, sizes = [[] for _ in names], [], []
-            for row, text in enumerate(batch["text"]):
-                for part in anchors(text, length):
-                    rows.append(row)
-                    sizes.append(len(part[0]))
-                    for column, values in zip(out, part):
-                        column.append(values)
-            if rows:
-                at = np.repeat(rows, sizes)
-                keys = {k: batch[k].to_numpy()[at] for k in _ROW}
-                yield pd.DataFrame(keys | {n: np.concatenate(c) for n, c in zip(names, out)})
+            found = [(row, part) for row, text in enumerate(batch["text"]) for part in anchors(text, length)]
+            if found:
+                rows, parts = zip(*found)
+                yield _runs_table(batch, list(rows), [len(p[0]) for p in parts], list(parts))
+
+    return docs.select(*_ROW, "text").mapInPandas(scan, _RUNS)
+
+
+def blocks(run: dict[str, int], size: int) -> Iterator[tuple[int, int, int]]:
+    """``start, count, offset`` of the blocks of a run.
+
+    Blocks end where the distance to the anchor is a multiple of ``size``. So equal windows
+    of two documents lie in blocks that are cut alike.
+    """
+    start, left, offset = run["start"], run["count"], run["offset"]
+    while left > 0:
+        count = min(left, offset % size + 1)
+        yield start, count, offset
+        start, left, offset = start + count, left - count, offset - count
 
-    schema = f"{KEY[0]} long, {KEY[1]} int, id long, start long, count long, anchor long, span long"
-    return docs.select(*_ROW, "text").mapInPandas(scan, schema)
 
+def _refined(docs: DataFrame, runs: DataFrame, length: int, size: int) -> DataFrame:
+    """The blocks of the given runs in the form of runs.
 
-def _positions(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """``(key), start, print``: the fingerprint of each window of the given runs."""
+    A block's anchor is what all windows of a whole block share, and so again a block whose
+    anchor is seen once has no equal windows elsewhere.
+    """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for k1, k2, own, text, wanted in zip(*(batch[c] for c in [*_ROW, "text", "runs"])):
-                starts = np.concatenate([np.arange(r["start"], r["start"] + r["count"]) for r in wanted])
+            out, rows, sizes = [], [], []
+            for row, (text, wanted) in enumerate(zip(batch["text"], batch["runs"])):
+                cut = np.array([b for r in wanted for b in blocks(r, size)], np.int64).reshape(-1, 3)
                 for first, data in _segments(text, length):
-                    here = starts[(starts >= first) & (starts <= first + len(data) - length)]
-                    if len(here):
-                        prints = _Fingerprints(data).of(here - first, length).view(np.int64)
-                        yield pd.DataFrame({KEY[0]: k1, KEY[1]: k2, "id": own, "start": here, "print": prints})
+                    start, count, offset = cut[(cut[:, 0] >= first) & (cut[:, 0] <= first + len(data) - length)].T
+                    if not len(start):
+                        continue
+                    prints, at = _Fingerprints(data), start - first
+                    last = at + offset % size  # where the block's last window starts, in this run or not
+                    shared = np.minimum(last - size + 1 + length, len(data)) - last
+                    anchor, span = prints.of(last, shared), prints.of(at, count + length - 1)
+                    out.append([start, count, offset, anchor.view(np.int64), span.view(np.int64)])
+                    rows.append(row)
+                    sizes.append(len(start))
+            if out:
+                yield _runs_table(batch, rows, sizes, out)
+
+    lists = runs.groupBy(*KEY).agg(F.collect_set(F.struct("start", "count", "offset")).alias("runs"))
+    return _holding(docs, runs).join(lists, KEY).select(*_ROW, "text", "runs").mapInPandas(scan, _RUNS)
+
 
-    lists = runs.groupBy(*KEY).agg(F.collect_set(F.struct("start", "count")).alias("runs"))
-    schema = f"{KEY[0]} long, {KEY[1]} int, id long, start long, print long"
-    return docs.select(*_ROW, "text").join(lists, KEY).select(*_ROW, "text", "runs").mapInPandas(scan, schema)
+def _holding(docs: DataFrame, rows: DataFrame, wanted: bool = True) -> DataFrame:
+    """The documents that may have ``rows``, or with ``wanted`` false the ones that have none."""
+    bits = member_filter(rows, KEY[0])
 
+    @F.pandas_udf("boolean")
+    def holds(keys: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(bits, keys.to_numpy(np.int64)))
 
-def _matched(rows: DataFrame, by: list[str], keep_first: bool) -> DataFrame:
-    """Adds ``n``, how many rows share ``by``, and ``goes``: whether the row is to be removed."""
-    place = F.struct("id", *KEY, "start")
-    groups = saved(rows.groupBy(*by).agg(F.count("*").alias("n"), F.min(place).alias("first")))
-    goes = (F.col("n") > 1) & (place > F.col("first") if keep_first else F.lit(True))
-    return rows.join(groups, by).withColumn("is_first", place == F.col("first")).withColumn("goes", goes)
+    return docs.filter(holds(KEY[0]) if wanted else ~holds(KEY[0]))
+
+
+def _settle(runs: DataFrame, length: int, keep_first: bool) -> tuple[DataFrame, DataFrame]:
+    """The ranges covered by runs that recur as a whole, and the runs that are still open.
+
+    Of equal runs only the first stays open, for others to be compared with.
+    """
+    place = F.struct(*[F.col(c) for c in ("id", *KEY, "start")])
+    anchors_ = runs.groupBy("anchor").agg(F.count("*").alias("uses"), (F.min("span") < F.max("span")).alias("mixed"))
+    shared = runs.join(saved(anchors_.filter("uses > 1").drop("uses")), "anchor")
+    with stored(shared) as shared:
+        groups = saved(shared.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(place).alias("first")))
+        known = shared.join(groups, ["anchor", "span"])
+        goes = (F.col("n") > 1) & (place > F.col("first") if keep_first else F.lit(True))
+        covered = known.filter(goes).select(*KEY, "start", (F.col("count") + length - 1).alias("size"))
+        covered = saved(covered.groupBy(*KEY).agg(F.collect_set(F.struct("start", "size")).alias("ranges")))
+        still = saved(known.filter(F.col("mixed") & (place == F.col("first"))).select(*_ROW, "start", "count", "offset"))
+    return covered, still
 
 
 def repeated_passages(docs: DataFrame, length: int = 400, keep_first: bool = True) -> DataFrame:
@@ -149,18 +200,16 @@ def repeated_passages(docs: DataFrame, length: int = 400, keep_first: bool = Tru
     nulls. With ``keep_first`` only later copies are covered: those with an earlier match,
     by id and place. Ranges may overlap.
     """
+    found = []
     with stored(_scan(docs, length)) as runs:
-        known = runs.groupBy("anchor").agg(F.count("*").alias("uses"), (F.min("span") < F.max("span")).alias("mixed"))
-        shared = saved(runs.join(saved(known.filter("uses > 1").drop("uses")), "anchor"))
-    alike = _matched(shared, ["anchor", "span"], keep_first)
-    # Of equal runs one is enough to be compared with others; a run of its own is compared as well.
-    alike = saved(alike.select(*KEY, "start", "count", "goes", (F.col("mixed") & F.col("is_first")).alias("open")))
-    whole = alike.filter("goes").select(*KEY, "start", (F.col("count") + length - 1).alias("size"))
-    with stored(_positions(docs, alike.filter("open"), length)) as positions:
-        again = positions.groupBy("print").agg(F.count("*").alias("n")).filter("n > 1").select("print")
-        single = _matched(positions.join(saved(again), "print"), ["print"], keep_first)
-        single = saved(single.filter("goes").select(*KEY, "start", F.lit(length).cast("long").alias("size")))
-    return whole.union(single).groupBy(*KEY).agg(F.collect_set(F.struct("start", "size")).alias("spans"))
+        covered, still = _settle(runs, length, keep_first)
+        found.append(covered)
+    for size in (BLOCK, 1):  # a block of one window is open only if it has no equal
+        with stored(_refined(docs, still, length, size)) as runs:
+            covered, still = _settle(runs, length, keep_first)
+            found.append(covered)
+    ranges = found[0].union(found[1]).union(found[2])
+    return saved(ranges.groupBy(*KEY).agg(F.flatten(F.collect_list("ranges")).alias("spans")))
 
 
 def cut(data: bytes, spans) -> tuple[bytes, list[dict[str, int]]]:
@@ -194,6 +243,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, keep_first: bool
     Matches never cross documents, overlap freely, and are judged on the texts as given.
     """
     keyed = with_key(docs).select(*KEY, "doc_id", F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    found = keyed.join(repeated_passages(keyed, length, keep_first), KEY, "left")
-    done = found.withColumn("cut", _cut_column(F.col("text"), F.col("spans")))
-    return done.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "cut.kept", "cut.removed")
+    spans = repeated_passages(keyed, length, keep_first)
+    columns = ["doc_id", F.octet_length("text").cast("long").alias("n_bytes")]
+    touched = _holding(keyed, spans).join(spans, KEY, "left")
+    touched = touched.withColumn("cut", _cut_column(F.col("text"), F.col("spans"))).select(*columns, "cut.kept", "cut.removed")
+    none = F.array().cast("array<struct<start:long,size:long>>").alias("removed")
+    return touched.union(_holding(keyed, spans, wanted=False).select(*columns, F.col("text").cast("binary").alias("kept"), none))

@@ -63,6 +63,30 @@ def stored(df: DataFrame) -> Iterator[DataFrame]:
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+#: Bits of a membership filter, as a power of two; it takes 8 MB.
+_FILTER_BITS = 26
+
+
+def member_filter(keys: DataFrame, name: str) -> np.ndarray:
+    """A bit set that holds every hash in a long column, and few others while they are few.
+
+    Its size is fixed, so every task may have it. It only spares a shuffle rows that an
+    exact join would drop anyway.
+    """
+    byte = F.shiftrightunsigned(name, 64 - _FILTER_BITS + 3)
+    bit = F.shiftrightunsigned(name, 64 - _FILTER_BITS).bitwiseAND(F.lit(7))
+    found = keys.groupBy(byte.alias("byte")).agg(F.bit_or(F.pow(F.lit(2), bit).cast("int")).alias("bits")).toPandas()
+    bits = np.zeros(1 << _FILTER_BITS - 3, np.uint8)
+    bits[found["byte"]] = found["bits"]
+    return bits
+
+
+def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the signed 64-bit hashes the filter may hold."""
+    at = hashes.view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
+    return bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
 def pack(values: np.ndarray) -> bytes:
     """A numpy array compressed for a binary column.
 
