@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 def euclidean(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     """Planar distance ``sqrt(dx*dx + dy*dy)`` in double precision."""
-    dx = x1 - x2
-    dy = y1 - y2
-    return F.sqrt(dx * dx + dy * dy)
+    return F.sqrt(squared_distance(x1, y1, x2, y2))
 
 
 def squared_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
@@ -32,8 +30,14 @@ def jaccard(terms1: Column, terms2: Column) -> Column:
 
 
 def grid_cell(coord: Column, cell_size: float) -> Column:
-    """Cell number ``floor(coord / cell_size)``; floor rounds toward minus infinity."""
-    return F.floor(coord / F.lit(float(cell_size))).cast("long")
+    """Cell number ``floor(coord / cell_size)``; floor rounds toward minus infinity.
+
+    Coordinates too large for a cell number share the last cell of their direction, whose
+    neighbours still have numbers.
+    """
+    last = float(2**62)
+    inside = F.greatest(F.least(coord / F.lit(float(cell_size)), F.lit(last)), F.lit(-last))
+    return F.floor(inside).cast("long")
 
 
 def as_fraction(s: float) -> Fraction:

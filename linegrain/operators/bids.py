@@ -65,22 +65,6 @@ def top_auctions_per_item_type(bids: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def bid_summary(bids: DataFrame, top_n: int = 5) -> dict[str, DataFrame]:
-    """The four auction answers as named DataFrames over one set of bids.
-
-    ``distinct_item_types``, ``bids_per_item_type``, ``max_auction_by_id``,
-    ``max_auction_by_bids`` and ``top_auctions``; the per-auction counts are shared.
-    """
-    per_auction = bids_per_auction(bids)
-    return {
-        "distinct_item_types": distinct_item_types(bids),
-        "bids_per_item_type": bids_per_item_type(bids),
-        "max_auction_by_id": max_auction_by_id(per_auction),
-        "max_auction_by_bids": max_auction_by_bids(per_auction),
-        "top_auctions": top_auctions(per_auction, top_n),
-    }
-
-
 def top_bidders_per_item_type(bids: DataFrame, n: int = 3) -> DataFrame:
     """``item_type, position, bidder, n_bids``: the ``n`` busiest bidder handles of each item type.
 

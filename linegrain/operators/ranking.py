@@ -28,7 +28,7 @@ def ranked_parts(df: DataFrame, order_by: Sequence[str | Column], num_parts: int
     ensure_checkpoint_dir(spark)
     n = num_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order(order_by)
-    ordered = df.repartitionByRange(max(1, min(n, 99999)), *order).sortWithinPartitions(*order)
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ordered = ordered.checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     return ordered.withColumn("_part", F.spark_partition_id()).withColumn(

@@ -32,16 +32,9 @@ from pyspark.sql import functions as F
 
 from linegrain.functions.geo import euclidean, grid_cell, jaccard, length_compatible, prefix_length
 from linegrain.functions.text import explode_values
-from linegrain.operators.skew import salted_join
+from linegrain.operators.skew import ROWS_PER_TASK, keys_to_split, salted_join
 from linegrain.session import ensure_checkpoint_dir
 
-# Hot join keys are split this many ways (see linegrain.operators.skew); a cell is
-# hot when it would receive more than 1/MAX_HOT_CELLS of all postings.
-SALT_BUCKETS = 32
-MAX_HOT_CELLS = 1000
-# ... and when its block holds at least this many records, a task's worth of work.
-MIN_HOT_LOAD = 50_000
-
 # Cells used inside the join are this much wider than d, so that rounding in
 # x / d can never put two points at distance <= d two cells apart.
 CELL_PAD = 1e-9
@@ -75,20 +68,6 @@ def term_order(freqs: DataFrame) -> DataFrame:
     return dense_positions(freqs, ["doc_freq", "term"], "term_rank", base=0).select("term", "doc_freq", "term_rank")
 
 
-def verify_pairs(pairs: DataFrame, d: float, s: float) -> DataFrame:
-    """Keep pairs with ``distance <= d`` and ``similarity >= s`` (both inclusive).
-
-    ``pairs`` holds ``a_id, b_id, ax, ay, bx, by, a_terms, b_terms``; the result is
-    ``a_id, b_id, distance, similarity``. Distance is tested first, as it is cheaper.
-    """
-    dist = euclidean(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
-    near = pairs.select("a_id", "b_id", dist.alias("distance"), "a_terms", "b_terms").filter(
-        F.col("distance") <= F.lit(float(d))
-    )
-    scored = near.select("a_id", "b_id", "distance", jaccard(F.col("a_terms"), F.col("b_terms")).alias("similarity"))
-    return scored.filter(F.col("similarity") >= F.lit(float(s)))
-
-
 def record_term_order(records: DataFrame, freqs: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """``side, id, [carry...], n_terms, ordered_terms``: each record's terms, rarest first, then by term.
 
@@ -96,8 +75,7 @@ def record_term_order(records: DataFrame, freqs: DataFrame | None = None, carry:
     (carrying the ``carry`` columns along); a record's list is bounded by its own
     term count. Records with no terms keep a row with an empty list.
     """
-    if freqs is None:
-        freqs = joint_doc_frequency(records)
+    freqs = _materialise(joint_doc_frequency(records) if freqs is None else freqs)
     exploded = records.select("side", "id", *carry, F.explode_outer("terms").alias("term"))
     with_freq = exploded.join(freqs, "term", "left")
     entry = F.when(F.col("term").isNotNull(), F.struct("doc_freq", "term"))
@@ -179,7 +157,8 @@ def prefix_postings(records: DataFrame, s: float, cell_size: float) -> DataFrame
         grid_cell(F.col("y"), cell_size).alias("cell_y"),
     )
     rows = explode_values(cells, "terms", ["side", "id", "x", "y", "n_terms", "cell_x", "cell_y"], "term")
-    ranked = rows.join(joint_doc_frequency(records), "term")
+    # From files, the frequencies let Spark split the join where one term is in very many records.
+    ranked = rows.join(_materialise(joint_doc_frequency(records)), "term")
     order = Window.partitionBy("side", "id").orderBy("doc_freq", "term")
     return (
         ranked.withColumn("_pos", F.row_number().over(order))
@@ -252,52 +231,25 @@ def cell_loads(records: DataFrame, s: float, cell_size: float) -> DataFrame:
 
 
 def join_layout(
-    records: DataFrame,
-    s: float,
-    cell_size: float,
-    replicate: str = "auto",
-    max_hot_cells: int = MAX_HOT_CELLS,
-    min_hot_load: int = MIN_HOT_LOAD,
-):
-    """Plan the candidate join with one small job over the records.
-
-    Returns the side to replicate and the hot cells: cells that would receive more
-    than ``1/max_hot_cells`` of all postings (home records in the cell plus
-    replicated records landing in it), so fewer than ``max_hot_cells`` of them,
-    and at least ``min_hot_load`` records, so that small cells are never split.
-    Every hot (cell, term) key lies in a hot cell. Each hot cell comes with the
-    side that is larger there, the one to split.
+    records: DataFrame, s: float, cell_size: float, replicate: str = "auto", rows_per_task: int = ROWS_PER_TASK
+) -> tuple[str, DataFrame]:
+    """Plan the candidate join with one small pass over the records.
+
+    Returns the side to replicate and the cells whose records need several tasks, with
+    the number of parts of each side there: replicated records that land in the cell on
+    the left, home records of the other side on the right. Every hot (cell, term) key lies
+    in such a cell. With ``s`` of 0 sides are compared by records, not prefix lengths.
     """
     if replicate not in ("auto", "A", "B"):
         raise ValueError("replicate must be 'auto', 'A' or 'B'")
-    per_cell = cell_loads(records, s, cell_size)
-    cols = ["a_home", "b_home", "a_near", "b_near", "a_plen", "b_plen"]
-    load = F.col("a_home") + F.col("b_home") + F.col("a_near") + F.col("b_near")
-    totals = per_cell.agg(F.sum(load).alias("_total"), F.sum("a_plen").alias("_a"), F.sum("b_plen").alias("_b"))
-    # `totals` is a single row, so broadcasting it is bounded.
-    joined = per_cell.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-    hot = joined.filter((load * F.lit(max_hot_cells) > F.col("_total")) & (load >= F.lit(min_hot_load))).select(
-        F.lit(False).alias("is_total"), "cell_x", "cell_y", *cols
-    )
-    summary = totals.select(
-        F.lit(True).alias("is_total"),
-        F.lit(None).cast("long").alias("cell_x"),
-        F.lit(None).cast("long").alias("cell_y"),
-        *[F.lit(None).cast("long").alias(c) for c in cols[:4]],
-        F.coalesce(F.col("_a"), F.lit(0)).cast("long").alias("a_plen"),
-        F.coalesce(F.col("_b"), F.lit(0)).cast("long").alias("b_plen"),
-    )
-    rows = hot.unionByName(summary).collect()
-    total = next(r for r in rows if r.is_total)
-    side = replicate if replicate != "auto" else ("A" if total.a_plen < total.b_plen else "B")
-    hot_cells = []
-    for r in rows:
-        if r.is_total:
-            continue
-        home_n = r.b_home if side == "A" else r.a_home
-        rep_n = r.a_near if side == "A" else r.b_near
-        hot_cells.append((r.cell_x, r.cell_y, rep_n >= home_n))
-    return side, hot_cells
+    per_cell = _materialise(cell_loads(records, s, cell_size))
+    side = replicate
+    if replicate == "auto":
+        size = "plen" if s > 0 else "home"
+        totals = per_cell.agg(F.sum(f"a_{size}").alias("a"), F.sum(f"b_{size}").alias("b")).first()
+        side = "A" if (totals.a or 0) < (totals.b or 0) else "B"
+    left, right = ("a_near", "b_home") if side == "A" else ("b_near", "a_home")
+    return side, keys_to_split(per_cell, ["cell_x", "cell_y"], left, right, rows_per_task)
 
 
 def _side(df: DataFrame, side: str, prefix: str, cols: list[str]) -> DataFrame:
@@ -305,19 +257,12 @@ def _side(df: DataFrame, side: str, prefix: str, cols: list[str]) -> DataFrame:
 
 
 def _pairs_from_postings(
-    home: DataFrame,
-    key: list[str],
-    replicated_side: str,
-    d: float | None,
-    s: float | None,
-    salt_buckets: int = SALT_BUCKETS,
-    hot_cells: list | None = None,
+    home: DataFrame, key: list[str], replicated_side: str, hot_cells: DataFrame, d: float | None, s: float | None
 ) -> DataFrame:
     """Distinct (a_id, b_id, distance) of postings sharing ``key`` in neighbouring cells.
 
-    With ``d`` and ``s`` given, distance and the length filter are tested inside
-    the join, before de-duplication. Keys holding a large share of the postings
-    (a dense cell with a common term) are split across ``salt_buckets`` tasks.
+    With ``d`` and ``s`` given, distance and the length filter are tested inside the join,
+    before de-duplication. ``hot_cells`` are split across tasks.
     """
     other = "B" if replicated_side == "A" else "A"
     cols = ["id", "x", "y", "n_terms"]
@@ -325,7 +270,7 @@ def _pairs_from_postings(
         *key, *[F.col(c).alias(f"r_{c}") for c in cols]
     )
     hom = home.filter(F.col("side") == other).select(*key, *[F.col(c).alias(f"h_{c}") for c in cols])
-    joined = _cell_join(rep, hom, key, "r_id", "h_id", hot_cells, salt_buckets)
+    joined = salted_join(rep, hom, key, "r_id", "h_id", hot=hot_cells, hot_key=["cell_x", "cell_y"])
     ra, rb = ("r_", "h_") if replicated_side == "A" else ("h_", "r_")
     dist = euclidean(F.col(f"{ra}x"), F.col(f"{ra}y"), F.col(f"{rb}x"), F.col(f"{rb}y"))
     joined = joined.select(
@@ -339,7 +284,9 @@ def _pairs_from_postings(
         joined = joined.filter(F.col("distance") <= F.lit(float(d)))
     if s is not None:
         joined = joined.filter(length_compatible(F.col("_na"), F.col("_nb"), s))
-    return joined.select("a_id", "b_id", "distance").dropDuplicates(["a_id", "b_id"])
+    pairs = joined.select("a_id", "b_id", "distance")
+    # Keyed by cell alone, a pair meets once: the home record has one cell.
+    return pairs if key == ["cell_x", "cell_y"] else pairs.dropDuplicates(["a_id", "b_id"])
 
 
 def _with_similarity(pairs: DataFrame, records: DataFrame) -> DataFrame:
@@ -358,44 +305,31 @@ def candidate_pairs(records: DataFrame, d: float, s: float, replicate: str = "B"
     These are the candidates the filtered join verifies; no threshold is applied.
     """
     check_thresholds(d, s)
-    side = choose_replicated(records, s, replicate)
-    home = prefix_postings(records, s, d)
-    pairs = _pairs_from_postings(home, ["cell_x", "cell_y", "term"], side, None, None)
+    records = _materialise(records.select("side", "id", "x", "y", "terms"))
+    side, hot_cells = join_layout(records, s, d, replicate)
+    pairs = _pairs_from_postings(prefix_postings(records, s, d), ["cell_x", "cell_y", "term"], side, hot_cells, None, None)
     return _with_similarity(pairs, records)
 
 
-def distance_join(
-    records: DataFrame, d: float, salt_buckets: int = SALT_BUCKETS, min_hot_load: int = MIN_HOT_LOAD
-) -> DataFrame:
+def distance_join(records: DataFrame, d: float, replicate: str = "auto", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """All pairs within distance ``d`` whatever their terms: the ``s = 0`` join.
 
-    Uses the grid alone; empty term sets are included (two empty sets score 1.0).
-    Hot cells are split across ``salt_buckets`` tasks, as in the similarity join.
+    Uses the grid alone; empty term sets are included (two empty sets score 1.0). Only ids
+    and coordinates pass through the join, and terms are attached to the pairs it finds.
     """
     check_thresholds(d, 0.0)
     cell = d * (1 + CELL_PAD)
     records = _materialise(records.select("side", "id", "x", "y", "terms"))
-    _, hot_cells = join_layout(records, 0.0, cell, "A", min_hot_load=min_hot_load)
-    base = records.select(
-        "side", "id", "x", "y", "terms", grid_cell(F.col("x"), cell).alias("cell_x"), grid_cell(F.col("y"), cell).alias("cell_y")
-    )
-    a = replicate_to_neighbours(base.filter(F.col("side") == "A")).select(
-        "cell_x", "cell_y", F.col("id").alias("a_id"), F.col("x").alias("ax"), F.col("y").alias("ay"), F.col("terms").alias("ta")
-    )
-    b = base.filter(F.col("side") == "B").select(
-        "cell_x", "cell_y", F.col("id").alias("b_id"), F.col("x").alias("bx"), F.col("y").alias("by"), F.col("terms").alias("tb")
-    )
-    joined = _cell_join(a, b, ["cell_x", "cell_y"], "a_id", "b_id", hot_cells, salt_buckets)
-    dist = euclidean(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
-    return (
-        joined.select("a_id", "b_id", dist.alias("distance"), "ta", "tb")
-        .filter(F.col("distance") <= F.lit(float(d)))
-        .select("a_id", "b_id", "distance", jaccard(F.col("ta"), F.col("tb")).alias("similarity"))
+    side, hot_cells = join_layout(records, 0.0, cell, replicate, rows_per_task)
+    points = records.select(
+        "side", "id", "x", "y", F.size("terms").alias("n_terms"),
+        grid_cell(F.col("x"), cell).alias("cell_x"), grid_cell(F.col("y"), cell).alias("cell_y"),
     )
+    return _with_similarity(_pairs_from_postings(points, ["cell_x", "cell_y"], side, hot_cells, d, None), records)
 
 
 def _materialise(records: DataFrame) -> DataFrame:
-    """The records written once to the shared checkpoint folder.
+    """The rows written once to the shared checkpoint folder.
 
     The join plans from them (one small job) and then reads them several times;
     reading a materialised copy avoids parsing and de-duplicating the input lines
@@ -405,21 +339,12 @@ def _materialise(records: DataFrame) -> DataFrame:
     return records.checkpoint(eager=True)
 
 
-def _cell_join(rep: DataFrame, hom: DataFrame, key: list[str], rep_id: str, hom_id: str, hot_cells, salt_buckets: int):
-    """Equi-join of replicated and home rows on ``key``, splitting the given hot cells."""
-    if not hot_cells or salt_buckets <= 1:
-        return rep.join(hom, key)
-    hot = rep.sparkSession.createDataFrame(hot_cells, "cell_x long, cell_y long, _split_left boolean")
-    return salted_join(rep, hom, key, rep_id, hom_id, hot=hot, buckets=salt_buckets, hot_key=["cell_x", "cell_y"])
-
-
 def similarity_join(
     records: DataFrame,
     d: float,
     s: float,
     replicate: str = "auto",
-    salt_buckets: int = SALT_BUCKETS,
-    min_hot_load: int = MIN_HOT_LOAD,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Exact ``a_id, b_id, distance, similarity`` of all pairs with distance <= d and Jaccard >= s.
 
@@ -430,36 +355,32 @@ def similarity_join(
     """
     check_thresholds(d, s)
     if float(s) == 0.0:
-        return distance_join(records, d, salt_buckets, min_hot_load)
+        return distance_join(records, d, replicate, rows_per_task)
     live = _materialise(records.filter(F.size("terms") > 0).select("side", "id", "x", "y", "terms"))
     cell = d * (1 + CELL_PAD)
-    side, hot_cells = join_layout(live, s, cell, replicate, min_hot_load=min_hot_load)
-    home = prefix_postings(live, s, cell)
-    pairs = _pairs_from_postings(home, ["cell_x", "cell_y", "term"], side, d, s, salt_buckets, hot_cells)
+    side, hot_cells = join_layout(live, s, cell, replicate, rows_per_task)
+    pairs = _pairs_from_postings(prefix_postings(live, s, cell), ["cell_x", "cell_y", "term"], side, hot_cells, d, s)
     return _with_similarity(pairs, live).filter(F.col("similarity") >= F.lit(float(s)))
 
 
-def minhash_signature(terms: Column, n_hashes: int) -> Column:
-    """``n_hashes`` MinHash values of a term set (the minimum of a seeded 64-bit hash per band)."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(n_hashes - 1)),
-        lambda i: F.array_min(F.transform(terms, lambda t: F.xxhash64(i, t))),
-    )
+def minhash_bands(terms: Column, n_bands: int) -> Column:
+    """``n_bands`` hashes of a term set, each of two MinHash values: equal sets have equal bands."""
+    least = lambda seed: F.array_min(F.transform(terms, lambda t: F.xxhash64(F.lit(seed), t)))
+    return F.array(*[F.xxhash64(least(2 * i), least(2 * i + 1)) for i in range(n_bands)])
 
 
 def approx_similarity_join(
-    records: DataFrame, d: float, s: float, n_hashes: int = 8, min_hot_load: int = MIN_HOT_LOAD
+    records: DataFrame, d: float, s: float, n_bands: int = 16, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Like :func:`similarity_join`, but candidates share a MinHash value instead of a prefix term.
+    """Like :func:`similarity_join`, but candidates share two MinHash values instead of a prefix term.
 
-    Each record posts ``n_hashes`` values however large its term set, so large sets
-    cost no more than small ones. A qualifying pair with similarity ``J`` is missed
-    with probability about ``(1 - J) ** n_hashes`` (0.4% at J = 0.5 with 8 hashes);
-    every reported pair is verified exactly, so none is wrong.
+    Each record posts ``n_bands`` keys however large its term set. A qualifying pair with
+    similarity ``J`` is missed with probability about ``(1 - J**2) ** n_bands`` (1% at
+    J = 0.5 with 16 bands); every reported pair is verified exactly, so none is wrong.
     """
     check_thresholds(d, s)
-    if n_hashes < 1:
-        raise ValueError("n_hashes must be positive")
+    if n_bands < 1:
+        raise ValueError("n_bands must be positive")
     live = _materialise(records.filter(F.size("terms") > 0).select("side", "id", "x", "y", "terms"))
     cell = d * (1 + CELL_PAD)
     home = live.select(
@@ -470,8 +391,8 @@ def approx_similarity_join(
         F.size("terms").alias("n_terms"),
         grid_cell(F.col("x"), cell).alias("cell_x"),
         grid_cell(F.col("y"), cell).alias("cell_y"),
-        F.posexplode(minhash_signature(F.col("terms"), n_hashes)).alias("band", "hash"),
+        F.posexplode(minhash_bands(F.col("terms"), n_bands)).alias("band", "hash"),
     )
-    _, hot_cells = join_layout(live, s, cell, "A", min_hot_load=min_hot_load)
-    pairs = _pairs_from_postings(home, ["cell_x", "cell_y", "band", "hash"], "A", d, s, hot_cells=hot_cells)
+    side, hot_cells = join_layout(live, s, cell, "auto", rows_per_task)
+    pairs = _pairs_from_postings(home, ["cell_x", "cell_y", "band", "hash"], side, hot_cells, d, s)
     return _with_similarity(pairs, live).filter(F.col("similarity") >= F.lit(float(s)))

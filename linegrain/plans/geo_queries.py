@@ -164,7 +164,7 @@ def similarity_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line_no, value`` of the end-to-end join report (d=100, s=0.5)."""
     run = new_run_dir(spark, "similarity_join_job")
     a, b = _sides(spark, tables_dir)
-    return jobs.similarity_join_job(a, b, f"{run}/report", DISTANCE, SIMILARITY, quarantine_path=f"{run}/rejects")
+    return jobs.similarity_join_job(a, b, f"{run}/join", DISTANCE, SIMILARITY)
 
 
 # ---------------------------------------------------------------------------

@@ -145,9 +145,16 @@ def distinct_year_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.period_term_counts(rows, "n_headlines")
 
 
-def term_year_presence(spark: SparkSession, tables_dir: str, n: int = N_STOPWORDS, m: int = N_TOPICS) -> DataFrame:
-    """``period, term, n_headlines`` of the first topic term (corpus rank n+1), per year it occurs in."""
+def term_year_presence(
+    spark: SparkSession, tables_dir: str, n: int = N_STOPWORDS, m: int = N_TOPICS, term: str | None = None
+) -> DataFrame:
+    """``period, term, n_headlines`` of ``term``, per year it occurs in.
+
+    Without ``term`` it is the first topic term (corpus rank n+1).
+    """
     counts = T.period_term_counts(T.explode_terms(_parsed(spark, tables_dir), ("period",)), "n_headlines")
+    if term is not None:
+        return counts.filter(F.col("term") == term.lower()).select("period", "term", "n_headlines")
     freqs = T.doc_frequency_from_period_counts(counts, "n_headlines")
     first_topic = T.topic_terms(freqs, n, m).filter(F.col("rank") == n + 1)
     return T.keep_terms(counts, first_topic).select("period", "term", "n_headlines")

@@ -7,8 +7,6 @@ returns a DataFrame of what it wrote, read from the materialised result.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ from linegrain.session import ensure_checkpoint_dir
 from linegrain.sources.bids import BID_COLUMNS, classify_bids
 from linegrain.sources.geo import classify_geo, current_records
 from linegrain.sources.headlines import parse_headlines
-from linegrain.sources.lines import commit_folder, list_files, part_index, path_exists, write_lines
+from linegrain.sources.lines import commit_folder, list_files, part_index, path_exists, staging_folder, write_lines
 
 
 def topic_terms_job(
@@ -58,16 +56,17 @@ def similarity_join_job(
     output_path: str,
     d: float = 100.0,
     s: float = 0.5,
-    quarantine_path: str | None = None,
     num_parts: int | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """Spatial-textual similarity join of two geo line tables, written as a sorted text report.
 
-    Malformed lines go to a Parquet quarantine (``side, line_id, value``) instead
-    of failing the job; the latest loaded version of each record id is joined. The
-    report is range-ordered part files whose names sort into report order (by
-    numeric a id, then b id). Returns ``line_no, value`` of the written report.
+    Below ``output_path`` lie ``report`` and ``rejects``, published together with one
+    rename: a stopped run leaves neither, and can be run again. Malformed lines go to the
+    Parquet quarantine ``rejects`` (``side, line_id, value``) instead of failing the job;
+    the latest loaded version of each record id is joined. The report is range-ordered
+    part files whose names sort into report order (by numeric a id, then b id). Returns
+    ``line_no, value`` of the written report.
     """
     check_thresholds(d, s)
     spark = a_lines.sparkSession
@@ -75,14 +74,13 @@ def similarity_join_job(
         raise FileExistsError(f"output already exists: {output_path}")
     cols = ["line_id", "line", "loaded_at"]
     classified = classify_geo(a_lines.select(*cols), "A").unionByName(classify_geo(b_lines.select(*cols), "B"))
-    if quarantine_path is not None:
-        staging = f"{quarantine_path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-        classified.filter(~F.col("valid")).select("side", "line_id", "value").write.parquet(staging)
-        commit_folder(spark, staging, quarantine_path, overwrite)
+    staging = staging_folder(output_path)
+    classified.filter(~F.col("valid")).select("side", "line_id", "value").write.parquet(f"{staging}/rejects")
     valid = classified.filter(F.col("valid")).select("side", "line_id", "id", "x", "y", "terms", "loaded_at")
     pairs = similarity_join(current_records(valid), d, s)
     parts = similarity_report_parts(pairs, num_parts)
-    write_lines(parts, output_path, ["a_id", "b_id"], single_file=False, overwrite=overwrite, presorted=True)
+    write_lines(parts, f"{staging}/report", ["a_id", "b_id"], single_file=False, presorted=True)
+    commit_folder(spark, staging, output_path, overwrite)
     return with_global_position(parts, "line_no").select("line_no", "value")
 
 
@@ -147,7 +145,7 @@ def bid_summary_job(lines: DataFrame, output_path: str, top_n: int = 5, overwrit
             top_auctions(per_auction, top_n), "top_auctions", F.col("position"), F.col("auction_id"), F.col("n_bids")
         ),
     }
-    staging = f"{output_path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    staging = staging_folder(output_path)
     for name, df in answers.items():
         df.write.parquet(f"{staging}/{name}")
     classified.filter(~F.col("valid")).select("line_id", "file_name", "n_fields", "value").write.parquet(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linegrain.functions.format import six_decimals
 from linegrain.operators.ranking import ranked_parts, with_global_position
+from linegrain.sources.lines import file_count
 
 
 def topic_report_nested(ranked: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def topic_report_lines(ranked: DataFrame) -> DataFrame:
         "terms", lambda e: F.concat(e["term"], F.lit("\t"), e["term_count"].cast("string"))
     )
     header = F.concat(F.col("period"), F.lit(":"), F.col("period_total").cast("string"))
-    return nested.select("period", F.array_join(F.concat(F.array(header), term_lines), "\n").alias("value"))
+    return nested.select("period", F.array_join(F.concat(F.array(header), term_lines), "\n").alias("value")).orderBy("period")
 
 
 def match_line(a_id: str = "a_id", b_id: str = "b_id", distance: str = "distance", similarity: str = "similarity"):
@@ -62,7 +63,7 @@ def similarity_report_parts(pairs: DataFrame, num_parts: int | None = None) -> D
     slice of the report.
     """
     lines = pairs.select("a_id", "b_id", match_line().alias("value"))
-    return ranked_parts(lines, ["a_id", "b_id"], num_parts)
+    return ranked_parts(lines, ["a_id", "b_id"], num_parts if num_parts is None else file_count(num_parts))
 
 
 def similarity_report_lines(pairs: DataFrame, num_parts: int | None = None) -> DataFrame:

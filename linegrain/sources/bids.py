@@ -30,6 +30,12 @@ BID_SCHEMA = T.StructType(
 )
 BID_COLUMNS = [f.name for f in BID_SCHEMA.fields]
 
+#: How numbers are written; a cast alone would also read forms such as ``1d`` and ``0x1p3``.
+_NUMBERS = {
+    "double": r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*\z",
+    "integer": r"^\s*[+-]?[0-9]+\s*\z",
+}
+
 
 def classify_bids(lines: DataFrame) -> DataFrame:
     """Adds ``value``, ``n_fields``, ``valid`` and the nine typed bid fields.
@@ -45,7 +51,7 @@ def classify_bids(lines: DataFrame) -> DataFrame:
         .withColumn("_f", fields)
         .withColumn("n_fields", F.size(F.col("_f")).cast("int"))
     )
-    valid = (F.col("n_fields") == 9) & F.get(F.col("_f"), 0).rlike("^[0-9]+$")
+    valid = (F.col("n_fields") == 9) & F.get(F.col("_f"), 0).rlike(r"^[0-9]+\z")
     df = df.withColumn("valid", F.coalesce(valid, F.lit(False)))
     typed = []
     for i, field in enumerate(BID_SCHEMA.fields):
@@ -55,7 +61,7 @@ def classify_bids(lines: DataFrame) -> DataFrame:
         elif isinstance(field.dataType, T.StringType):
             val = raw
         else:
-            val = raw.try_cast(field.dataType)
+            val = F.when(raw.rlike(_NUMBERS[field.dataType.typeName()]), raw.try_cast(field.dataType))
         typed.append(F.when(F.col("valid"), val).cast(field.dataType).alias(field.name))
     return evaluate_once(df.select("*", *typed).drop("_f"), ["value", "n_fields", "valid", *BID_COLUMNS])
 

@@ -10,10 +10,10 @@ from linegrain.functions.text import WHITESPACE_CLASS, evaluate_once, strip_cr,
 # A coordinate: an optionally signed decimal number, possibly with an exponent,
 # possibly surrounded by white space. nan and inf do not match.
 _NUMBER = (
-    f"^{WHITESPACE_CLASS}*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?{WHITESPACE_CLASS}*$"
+    f"^{WHITESPACE_CLASS}*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?{WHITESPACE_CLASS}*\\z"
 )
 # The first field: one tag character, then the decimal id.
-_TAG_AND_ID = r"(?s)^.([0-9]+)$"
+_TAG_AND_ID = r"(?s)^.([0-9]+)\z"
 
 
 def _coordinate(text):
@@ -38,7 +38,7 @@ def classify_geo(lines: DataFrame, side: str) -> DataFrame:
     f2 = F.get(fields, 1)
     f3 = F.get(fields, 2)
     id_text = F.regexp_extract(f1, _TAG_AND_ID, 1)
-    inner = F.regexp_replace(F.regexp_replace(f2, r"^[(]+", ""), r"[)]+$", "")
+    inner = F.regexp_replace(F.regexp_replace(f2, r"^[(]+", ""), r"[)]+\z", "")
     xy = F.split(inner, ",", -1)
     df = (
         lines.withColumn("side", F.lit(side))

@@ -51,15 +51,17 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Delivered text files (a folder, a glob or one file) in the frame the parsers take.
 
-    Returns ``line_id, file_name, line`` with the line as read (a CRLF file's lines
+    Returns ``line_id, file_name, line, loaded_at`` with the line as read (a CRLF file's lines
     keep their ``\r``, which the parsers remove). ``line_id`` is unique, and
-    ascends with the line's position within its file; it is not dense.
+    ascends with the line's position within its file; it is not dense. The load time is
+    the time of the file's last change.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
     return raw.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
     )
 
 
@@ -85,6 +87,12 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
+def staging_folder(final: str) -> str:
+    """A new folder beside ``final``; readers of the parent skip names that start with ``_``."""
+    parent, slash, name = final.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{name}.staging-{uuid.uuid4().hex}"
+
+
 def commit_folder(spark: SparkSession, staging: str, final: str, overwrite: bool) -> None:
     """Publish a finished staging folder under its final name with one rename.
 
@@ -137,13 +145,20 @@ def write_lines(
         ordered = df.orderBy(*order).coalesce(1)
     else:
         n = num_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = df.repartitionByRange(max(1, min(n, 99999)), *order).sortWithinPartitions(*order)
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+        ordered = df.repartitionByRange(file_count(n), *order).sortWithinPartitions(*order)
+    staging = staging_folder(path)
     ordered.select(F.col(value_col)).write.option("lineSep", "\n").option("maxRecordsPerFile", 0).text(staging)
     commit_folder(spark, staging, path, overwrite)
     return list_files(spark, path)
 
 
+def file_count(n: int) -> int:
+    """``n``, if part-file names of five digits still sort by number."""
+    if not 1 <= n <= 99_999:
+        raise ValueError(f"a report has 1 to 99999 parts, not {n}")
+    return n
+
+
 _PART_INDEX = re.compile(r"^part-(\d+)")
 
 

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from linegrain.plans import bid_queries, geo_queries, headline_queries, jobs
-from linegrain.sources.lines import read_table, write_lines
+from linegrain.sources.lines import read_line_files, read_table, write_lines
 
 
 def _read_folder(folder):
@@ -35,18 +35,39 @@ def test_topic_job_writes_one_ordered_file(spark, sf001):
 def test_similarity_job_parts_concatenate_to_the_report(spark, sf001):
     run = tempfile.mkdtemp(prefix="simjoin-job-")
     a, b = read_table(spark, sf001, "geo_a_lines"), read_table(spark, sf001, "geo_b_lines")
-    rows = jobs.similarity_join_job(a, b, f"{run}/report", quarantine_path=f"{run}/rejects", num_parts=4)
+    rows = jobs.similarity_join_job(a, b, f"{run}/join", num_parts=4)
     rows = rows.orderBy("line_no").collect()
-    names, text = _read_folder(f"{run}/report")
+    names, text = _read_folder(f"{run}/join/report")
     assert text == "".join(r.value + "\n" for r in rows)
     expected = geo_queries.similarity_report_lines(spark, sf001).orderBy("sort_key").collect()
     assert [r.value for r in rows] == [e.value for e in expected]
-    rejects = spark.read.parquet(f"{run}/rejects")
+    rejects = spark.read.parquet(f"{run}/join/rejects")
     assert rejects.count() == geo_queries.geo_rejects(spark, sf001).count()
     with pytest.raises(ValueError):
         jobs.similarity_join_job(a, b, f"{run}/bad", d=0.0)
 
 
+def test_a_stopped_similarity_job_can_run_again(spark, sf0001, monkeypatch):
+    out = os.path.join(tempfile.mkdtemp(prefix="simjoin-stop-"), "join")
+    a, b = read_table(spark, sf0001, "geo_a_lines"), read_table(spark, sf0001, "geo_b_lines")
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "similarity_join", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            jobs.similarity_join_job(a, b, out)
+    assert not [n for n in os.listdir(os.path.dirname(out)) if not n.startswith(("_", "."))]
+    assert jobs.similarity_join_job(a, b, out).count() == geo_queries.similarity_join(spark, sf0001).count()
+
+
+def test_similarity_job_reads_text_files(spark):
+    run = tempfile.mkdtemp(prefix="simjoin-text-")
+    for side, text in (("a", "A1#(0,0)#p q\nA7#(900,0)#p\n"), ("b", "B2#(3,4)#p q\r\nB3#(3,4)#z\r\n")):
+        os.mkdir(f"{run}/{side}")
+        with open(f"{run}/{side}/lines.txt", "w", newline="") as f:
+            f.write(text)
+    a, b = read_line_files(spark, f"{run}/a"), read_line_files(spark, f"{run}/b")
+    assert [r.value for r in jobs.similarity_join_job(a, b, f"{run}/join").collect()] == ["(A1,B2):5.000000,1.000000"]
+
+
 def test_report_parts_rows_name_their_files(spark, sf0001):
     parts = geo_queries.similarity_report_parts(spark, sf0001).collect()
     by_file = {}

@@ -105,18 +105,6 @@ def test_text_files_round_trip(spark):
     assert text == "".join(f"line {i}\n" for i in range(50))
 
 
-def test_bid_summary_names_its_answers(spark):
-    from linegrain.operators.bids import bid_summary
-
-    rows = [("9", "watch"), ("10", "watch"), ("10", "Watch"), ("10", "watch ")]
-    bids = spark.createDataFrame(rows, "auction_id string, item_type string")
-    got = bid_summary(bids)
-    assert got["distinct_item_types"].first().n_item_types == 3
-    assert tuple(got["max_auction_by_id"].first()) == ("9", 1)
-    assert tuple(got["max_auction_by_bids"].first()) == ("10", 3)
-    assert [tuple(r) for r in got["top_auctions"].collect()] == [(1, "10", 3), (2, "9", 1)]
-
-
 def test_geo_reject_reasons(spark):
     from linegrain.sources.geo import geo_reject_reasons
 

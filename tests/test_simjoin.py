@@ -110,19 +110,51 @@ def _random_records(seed, n, spread, vocab, max_terms):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("replicate", ["A", "B", "auto"])
-@pytest.mark.parametrize("min_hot_load", [0, 50_000])
-def test_random_records_equal_cross_join(spark, seed, replicate, min_hot_load):
+@pytest.mark.parametrize("rows_per_task", [20, 20_000])
+def test_random_records_equal_cross_join(spark, seed, replicate, rows_per_task):
     recs = _random_records(seed, 150, 30, 12, 8)
     for d, s in [(5.0, 0.5), (8.0, 0.3), (3.0, 0.8), (4.0, 0.0)]:
-        got = run(spark, recs, d, s, replicate=replicate, min_hot_load=min_hot_load)
+        got = run(spark, recs, d, s, replicate=replicate, rows_per_task=rows_per_task)
         assert got == brute_force(recs, d, s, empty_match=(s == 0.0)), (d, s)
 
 
-def test_small_cells_are_not_split(spark):
-    recs = _random_records(1, 150, 30, 12, 8)
+def test_a_cell_gets_as_many_tasks_as_its_load_needs(spark):
+    # Two thirds of the made-up records lie in one cell.
+    recs = [(side, i, 0.5 if i % 3 else 50.0 * i, 0.5, ["p"]) for side in "AB" for i in range(300)]
     live = spark.createDataFrame(recs, SCHEMA)
-    assert J.join_layout(live, 0.5, 5.0)[1] == []
-    assert J.join_layout(live, 0.5, 5.0, min_hot_load=0)[1]
+    assert J.join_layout(live, 0.5, 10.0)[1].count() == 0
+    side, hot = J.join_layout(live, 0.5, 10.0, "A", rows_per_task=50)
+    parts = {(r.cell_x, r.cell_y): (r.left_parts, r.right_parts) for r in hot.collect()}
+    assert side == "A" and parts[(0, 0)] == (5, 5)
+    assert run(spark, recs, 10.0, 0.5, rows_per_task=50) == brute_force(recs, 10.0, 0.5)
+
+
+def test_far_coordinates_do_not_overflow_cells(spark):
+    recs = [("A", 1, 1e30, -1e300, ["p"]), ("B", 1, 1e30, -1e300, ["p"]), ("A", 2, 1.0, 0.0, ["p"]), ("B", 2, 1.0, 1.0, ["p"])]
+    for s in (0.5, 0.0):
+        assert run(spark, recs, 5.0, s) == {(1, 1, 0.0, 1.0), (2, 2, 1.0, 1.0)}
+
+
+def test_a_term_of_every_record_is_split_across_tasks(spark):
+    recs = [("A", i, float(i), 0.0, ["common", f"t{i}"]) for i in range(4000)]
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        records = spark.createDataFrame(recs, SCHEMA).repartition(8)
+        for df in (J.prefix_postings(records, 0.5, 10.0), J.record_term_order(records)):
+            df.collect()
+            assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_swapped_sides_give_swapped_pairs(spark):
@@ -137,7 +169,7 @@ def test_approximate_join_is_a_subset_with_high_recall(spark):
     recs = _random_records(11, 300, 25, 15, 8)
     df = spark.createDataFrame(recs, SCHEMA)
     exact = brute_force(recs, 6.0, 0.5)
-    approx = {tuple(r) for r in J.approx_similarity_join(df, 6.0, 0.5, min_hot_load=0).collect()}
+    approx = {tuple(r) for r in J.approx_similarity_join(df, 6.0, 0.5, rows_per_task=50).collect()}
     assert approx <= exact
     assert len(approx) >= 0.95 * len(exact)
 
@@ -187,19 +219,14 @@ def test_salted_join_equals_plain_join_under_a_hot_key(spark):
     right = [(1000 + i, "hot" if i % 4 == 0 else f"k{rng.randint(0, 50)}") for i in range(400)]
     ldf = spark.createDataFrame(left, "lid long, key string")
     rdf = spark.createDataFrame(right, "rid long, key string")
-    hot = {r.key for r in hot_keys(ldf, rdf, ["key"], 10).collect()}
-    assert "hot" in hot and len(hot) < 10
-    got = sorted(tuple(r) for r in salted_join(ldf, rdf, ["key"], "lid", "rid", buckets=8, max_hot_keys=10).collect())
+    hot = {r.key for r in hot_keys(ldf, rdf, ["key"], 90).collect()}
+    assert hot == {"hot"}
+    got = sorted(tuple(r) for r in salted_join(ldf, rdf, ["key"], "lid", "rid", rows_per_task=90).collect())
     want = sorted(tuple(r) for r in ldf.join(rdf, "key").collect())
     assert got == want
 
 
-def test_verify_pairs_and_term_order(spark):
-    pairs = spark.createDataFrame(
-        [(1, 2, 0.0, 0.0, 3.0, 4.0, ["p", "q"], ["p"]), (1, 3, 0.0, 0.0, 3.0, 4.1, ["p"], ["p"])],
-        "a_id long, b_id long, ax double, ay double, bx double, by double, a_terms array<string>, b_terms array<string>",
-    )
-    assert [tuple(r) for r in J.verify_pairs(pairs, 5.0, 0.5).collect()] == [(1, 2, 5.0, 0.5)]
+def test_term_order_breaks_ties_by_term(spark):
     freqs = spark.createDataFrame([("b", 2), ("a", 2), ("c", 1)], "term string, doc_freq long")
     got = sorted(tuple(r) for r in J.term_order(freqs).collect())
     assert got == [("a", 2, 1), ("b", 2, 2), ("c", 1, 0)]
