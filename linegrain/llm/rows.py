@@ -92,7 +92,7 @@ def pack(values: np.ndarray) -> bytes:
 
     Equal bytes of all values lie together, so that the zeros of small numbers take no room.
     """
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
     return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
