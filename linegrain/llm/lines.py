@@ -84,9 +84,11 @@ def _lines_of(docs: DataFrame, leaves: DataFrame) -> DataFrame:
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(k1, k2, *line) for k1, k2, text in zip(*(batch[c] for c in batch)) for line in parse_lines(text)]
-            wanted = may_hold(known, np.array([r[3] for r in rows], np.int64))
-            out = [r for r, w in zip(rows, wanted) if w]
+            out = []
+            for k1, k2, text in zip(*(batch[c] for c in batch)):
+                rows = [(k1, k2, *line) for line in parse_lines(text)]
+                wanted = may_hold(known, np.array([r[3] for r in rows], np.int64))
+                out += [r for r, w in zip(rows, wanted) if w]  # one document's words at a time
             yield pd.DataFrame(out, columns=[*KEY, "at", "leaf", "words"])
 
     schema = f"{KEY[0]} long, {KEY[1]} int, at int, leaf long, words array<string>"
