@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linegrain.operators.skew import salted_join
+from linegrain.session import ensure_checkpoint_dir
+
 
 def distinct_item_types(bids: DataFrame) -> DataFrame:
     """``n_item_types``: exact number of distinct item-type texts ('' counts, null does not)."""
@@ -82,3 +85,81 @@ def top_bidders_per_item_type(bids: DataFrame, n: int = 3) -> DataFrame:
         .filter(F.col("position") <= n)
         .select("item_type", "position", "bidder", "n_bids")
     )
+
+
+def auction_results(bids: DataFrame) -> DataFrame:
+    """One row per auction: ``auction_id, n_bids, n_bidders`` and the winning bid's fields.
+
+    The highest bid wins; ties go to the earliest bid time (unknown times last), then the
+    smallest line id. The winning fields are null where no bid has an amount.
+    """
+    rank = F.struct(-F.col("bid"), F.col("bid_time").isNull(), "bid_time", "line_id")
+    fields = F.struct("bidder", "bid", "bid_time", "item_type", "open_bid", "price")
+    results = bids.groupBy("auction_id").agg(
+        F.count(F.lit(1)).alias("n_bids"),
+        F.count_distinct("bidder").alias("n_bidders"),
+        F.min_by(fields, F.when(F.col("bid").isNotNull(), rank)).alias("w"),
+    )
+    return results.select(
+        "auction_id",
+        "n_bids",
+        "n_bidders",
+        F.col("w.bidder").alias("winner"),
+        F.col("w.bid").alias("winning_bid"),
+        F.col("w.bid_time").alias("won_at"),
+        "w.item_type",
+        "w.open_bid",
+        "w.price",
+    )
+
+
+def _priced(results: DataFrame) -> DataFrame:
+    usable = [(F.col(c) > 0) & (F.col(c) < float("inf")) for c in ("open_bid", "price")]
+    return results.filter(usable[0] & usable[1])
+
+
+def price_curves(results: DataFrame) -> DataFrame:
+    """``item_type, a, b``: least squares of ``ln(price) = a + b * ln(open_bid)`` for each item type.
+
+    Every auction with a positive opening bid and price weighs the same. Where all opening
+    bids are equal, ``b`` is 0.
+    """
+    x, y = F.log("open_bid"), F.log("price")
+    fits = _priced(results).groupBy("item_type").agg(
+        F.avg(x).alias("x"), F.avg(y).alias("y"), F.regr_slope(y, x).alias("slope"), (F.min("open_bid") == F.max("open_bid")).alias("flat")
+    )
+    b = F.when(F.col("flat"), F.lit(0.0)).otherwise(F.col("slope"))
+    return fits.select("item_type", (F.col("y") - b * F.col("x")).alias("a"), b.alias("b"))
+
+
+def expected_prices(results: DataFrame, curves: DataFrame) -> DataFrame:
+    """``auction_id, item_type, price, expected_price`` by the curve of each auction's item type."""
+    known = curves.withColumnRenamed("item_type", "_type")
+    fitted = _priced(results).join(known, F.col("item_type").eqNullSafe(F.col("_type")))
+    return fitted.select("auction_id", "item_type", "price", F.exp(F.col("a") + F.col("b") * F.log("open_bid")).alias("expected_price"))
+
+
+def co_bidders(bids: DataFrame, min_shared: int = 3) -> DataFrame:
+    """``bidder_1, bidder_2, n_shared, overlap`` of bidders who meet in ``min_shared`` auctions or more.
+
+    With a bidder's auctions ordered from the fewest bidders to the most, two such bidders
+    share an auction that is not among the last ``min_shared - 1`` of either. Only those
+    auctions form pairs, so the most crowded ones mostly form none; all of them count.
+    """
+    ensure_checkpoint_dir(bids.sparkSession)
+    part = bids.filter(F.col("bidder").isNotNull()).select("auction_id", "bidder").distinct()
+    active = part.groupBy("bidder").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_shared).checkpoint()
+    part = part.join(active, "bidder").checkpoint()
+    crowd = part.groupBy("auction_id").agg(F.count(F.lit(1)).alias("crowd")).checkpoint()
+    order = Window.partitionBy("bidder").orderBy("crowd", "auction_id")
+    ranked = part.join(crowd, "auction_id").withColumn("at", F.row_number().over(order))
+    early = ranked.filter(F.col("at") <= F.col("n") - (min_shared - 1)).select("auction_id", "bidder").checkpoint()
+    one, two = (early.withColumnRenamed("bidder", f"bidder_{i}") for i in (1, 2))
+    pairs = salted_join(one, two, ["auction_id"], "bidder_1", "bidder_2").filter("bidder_1 < bidder_2")
+    pairs = pairs.select("bidder_1", "bidder_2").distinct().checkpoint()
+    one, two = (part.select("auction_id", F.col("bidder").alias(f"bidder_{i}"), F.col("n").alias(f"n_{i}")) for i in (1, 2))
+    shared = pairs.join(one, "bidder_1").join(two, ["bidder_2", "auction_id"]).groupBy("bidder_1", "bidder_2", "n_1", "n_2")
+    n = F.col("n_shared")
+    return shared.agg(F.count(F.lit(1)).alias("n_shared")).filter(n >= min_shared).select(
+        "bidder_1", "bidder_2", "n_shared", (n / (F.col("n_1") + F.col("n_2") - n)).alias("overlap")
+    )

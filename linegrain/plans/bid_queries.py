@@ -117,6 +117,24 @@ def bid_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.bid_summary_job(_lines(spark, tables_dir), out, TOP_N)
 
 
+def auction_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per auction: its winner, winning bid and number of bids and bidders."""
+    out = new_run_dir(spark, "auction_results_job") + "/auctions"
+    return jobs.auction_results_job(_lines(spark, tables_dir), out)
+
+
+def auction_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``auction_id, item_type, price, expected_price``: closing prices beside those their opening bids suggest."""
+    out = new_run_dir(spark, "auction_price_model") + "/auctions"
+    jobs.auction_results_job(_lines(spark, tables_dir), out)
+    return spark.read.parquet(f"{out}/expected_prices")
+
+
+def co_bidding_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``bidder_1, bidder_2, n_shared, overlap`` of bidders who met in three auctions or more."""
+    return B.co_bidders(_bids(spark, tables_dir), 3)
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL, over views named like the tables.
 
@@ -191,3 +209,17 @@ TOP_BIDDERS_PER_ITEM_TYPE_SQL = _with(
     "FROM (SELECT item_type, bidder, count(*) AS n_bids FROM bids WHERE bidder IS NOT NULL GROUP BY item_type, bidder) c) r "
     f"WHERE position <= {TOP_PER_TYPE}"
 )
+AUCTION_RESULTS_JOB_SQL = _with(
+    "SELECT auction_id, n_bids, n_bidders, w.bidder AS winner, w.bid AS winning_bid, w.bid_time AS won_at, w.item_type, "
+    "w.open_bid, w.price FROM (SELECT auction_id, count(*) AS n_bids, count(DISTINCT bidder) AS n_bidders FROM bids GROUP BY auction_id) n "
+    "LEFT JOIN (SELECT * FROM bids WHERE bid IS NOT NULL QUALIFY row_number() OVER "
+    "(PARTITION BY auction_id ORDER BY bid DESC, bid_time NULLS LAST, line_id) = 1) w USING (auction_id)"
+)
+CO_BIDDING_PAIRS_SQL = _with(
+    ", part AS (SELECT DISTINCT auction_id, bidder FROM bids WHERE bidder IS NOT NULL), "
+    "n AS (SELECT bidder, count(*) AS n FROM part GROUP BY bidder) "
+    "SELECT s.*, n_shared / (n1.n + n2.n - n_shared)::DOUBLE AS overlap FROM ("
+    "SELECT p.bidder AS bidder_1, q.bidder AS bidder_2, count(*) AS n_shared FROM part p JOIN part q "
+    "ON p.auction_id = q.auction_id AND p.bidder < q.bidder GROUP BY ALL HAVING count(*) >= 3) s "
+    "JOIN n n1 ON n1.bidder = bidder_1 JOIN n n2 ON n2.bidder = bidder_2"
+)

@@ -16,6 +16,7 @@ from linegrain.plans import jobs, reports
 from linegrain.session import new_run_dir
 from linegrain.sources.geo import current_records, geo_rejects as _geo_rejects
 from linegrain.sources.geo import parse_geo_records as _parse_geo_records
+from linegrain.sources.geo import record_history
 from linegrain.sources.lines import read_table, write_lines
 
 DISTANCE = 100.0
@@ -167,6 +168,17 @@ def similarity_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.similarity_join_job(a, b, f"{run}/join", DISTANCE, SIMILARITY)
 
 
+def geo_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each record with the time span in which it held."""
+    return record_history(_parse_geo_records(*_sides(spark, tables_dir)))
+
+
+def geo_places_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``side, id, place_side, place_id, n_records``: the place that each current record observes."""
+    run = new_run_dir(spark, "geo_places_job")
+    return jobs.geo_places_job(*_sides(spark, tables_dir), f"{run}/places", DISTANCE, SIMILARITY)
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL, over views named like the tables.
 
@@ -334,3 +346,10 @@ SELECT row_number() OVER (ORDER BY a_home + b_home + a_near + b_near DESC, cx, c
        a_home + b_home + a_near + b_near AS load
 FROM per ORDER BY load DESC, cx, cy LIMIT 20""".replace("{d}", str(DISTANCE))
 )
+GEO_RECORD_HISTORY_SQL = _with(
+    ", loads AS (SELECT * FROM parsed QUALIFY row_number() OVER (PARTITION BY side, id, loaded_at ORDER BY line_id DESC) = 1), "
+    "starts AS (SELECT * FROM loads WINDOW w AS (PARTITION BY side, id ORDER BY loaded_at) "
+    "QUALIFY lag(row(x, y, terms)) OVER w IS DISTINCT FROM row(x, y, terms)) "
+    "SELECT side, id, row_number() OVER w AS version, x, y, terms, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to "
+    "FROM starts WINDOW w AS (PARTITION BY side, id ORDER BY loaded_at)"
+)

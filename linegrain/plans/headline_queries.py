@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegrain.functions.text import WHITESPACE_RUN
-from linegrain.operators import sketches
+from linegrain.operators import sketches, trends
 from linegrain.operators import terms as T
+from linegrain.operators.similar_sets import similar_pairs
 from linegrain.operators.topics import period_totals, top_terms_per_period as _top_terms_per_period
 from linegrain.operators.topics import topic_terms_by_period
 from linegrain.plans import jobs, reports
@@ -192,6 +193,30 @@ def topic_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.topic_terms_job(_lines(spark, tables_dir), out, N_STOPWORDS, N_TOPICS, TOP_K)
 
 
+def term_trends(spark: SparkSession, tables_dir: str, terms: tuple[str, ...] = ("Council", "coronavirus", "COUNCIL")) -> DataFrame:
+    """``term, period, n_headlines, period_headlines, share`` of the named terms and the topic terms."""
+    topics = [row.term for row in topic_terms(spark, tables_dir).collect()]  # at most N_TOPICS
+    return trends.term_trends(_parsed(spark, tables_dir), [*terms, *topics])
+
+
+def rising_terms_per_year(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """``period, position, term, share, share_before, rise``: what became news in each year."""
+    return trends.rising_terms(_parsed(spark, tables_dir), k)
+
+
+def topic_term_companions(
+    spark: SparkSession, tables_dir: str, n: int = N_STOPWORDS, m: int = N_TOPICS, k: int = TOP_K
+) -> DataFrame:
+    """``term, position, companion, n_headlines``: the terms that most often go with each topic term."""
+    freqs = _freqs(spark, tables_dir)
+    return trends.companions(_parsed(spark, tables_dir), T.topic_terms(freqs, n, m), T.stopwords(freqs, n), k)
+
+
+def similar_headlines(spark: SparkSession, tables_dir: str, s: float = 0.5) -> DataFrame:
+    """``line_id_1, line_id_2, similarity`` of all headlines that share at least half of their terms."""
+    return similar_pairs(_parsed(spark, tables_dir), s)
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL, over views named like the tables.
 
@@ -307,3 +332,32 @@ HEADLINE_REJECTS_PER_FILE_SQL = _with(
     "count(*) FILTER (WHERE strpos(c.v, ',') = 0) AS n_rejects "
     "FROM cleaned c JOIN headline_lines h USING (line_id) GROUP BY c.file_name"
 )
+TERM_TRENDS_SQL = _with(
+    f", wanted AS (SELECT 'council' AS term UNION SELECT 'coronavirus' UNION SELECT term FROM {_TOPIC_SET}), "
+    "totals AS (SELECT period, count(*) AS total FROM parsed GROUP BY period), "
+    "counts AS (SELECT period, term, count(*) AS n FROM term_rows GROUP BY period, term) "
+    "SELECT term, period, coalesce(n, 0) AS n_headlines, total AS period_headlines, coalesce(n, 0) / total::DOUBLE AS share "
+    "FROM wanted CROSS JOIN totals LEFT JOIN counts USING (term, period)"
+)
+RISING_TERMS_PER_YEAR_SQL = _with(
+    ", totals AS (SELECT period, count(*) AS total FROM parsed WHERE regexp_full_match(period, '[0-9]{4}') GROUP BY period), "
+    "shares AS (SELECT period, term, count(*) / any_value(total)::DOUBLE AS share FROM term_rows JOIN totals USING (period) GROUP BY period, term), "
+    "rises AS (SELECT s.period, s.term, s.share, coalesce(b.share, 0) AS share_before, round(s.share - coalesce(b.share, 0), 9) AS rise "
+    "FROM shares s JOIN totals t ON t.period::INT = s.period::INT - 1 LEFT JOIN shares b ON b.period = t.period AND b.term = s.term) "
+    "SELECT period, row_number() OVER (PARTITION BY period ORDER BY rise DESC, term) AS position, term, share, share_before, rise "
+    f"FROM rises WHERE rise > 0 QUALIFY position <= {TOP_K}"
+)
+TOPIC_TERM_COMPANIONS_SQL = _with(
+    f", counts AS (SELECT t.term, o.term AS companion, count(*) AS n FROM term_rows t JOIN term_rows o USING (line_id) "
+    f"WHERE t.term IN {_TOPIC_SET} AND o.term <> t.term AND o.term NOT IN (SELECT term FROM ordered WHERE rank <= {N_STOPWORDS}) "
+    "GROUP BY t.term, o.term) "
+    "SELECT term, row_number() OVER (PARTITION BY term ORDER BY n DESC, companion) AS position, companion, n AS n_headlines "
+    f"FROM counts QUALIFY position <= {TOP_K}"
+)
+SIMILAR_HEADLINES_SQL = _with(
+    ", shared AS (SELECT a.line_id AS l1, b.line_id AS l2, count(*) AS n FROM term_rows a JOIN term_rows b "
+    "ON a.term = b.term AND a.line_id < b.line_id GROUP BY a.line_id, b.line_id) "
+    "SELECT l1 AS line_id_1, l2 AS line_id_2, n / (len(a.terms) + len(b.terms) - n)::DOUBLE AS similarity "
+    "FROM shared JOIN parsed a ON a.line_id = l1 JOIN parsed b ON b.line_id = l2 "
+    "WHERE n / (len(a.terms) + len(b.terms) - n)::DOUBLE >= 0.5"
+)

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linegrain.operators.bids import (
+    auction_results,
+    expected_prices,
     max_auction_by_bids,
     max_auction_by_id,
+    price_curves,
     top_auctions,
 )
+from linegrain.operators.components import connected_components
 from linegrain.operators.ranking import ranked_parts, with_global_position
 from linegrain.operators.simjoin import check_thresholds, similarity_join
 from linegrain.operators.terms import _check_count
@@ -22,7 +26,7 @@ from linegrain.operators.topics import topic_terms_by_period
 from linegrain.plans.reports import similarity_report_parts, topic_report_lines
 from linegrain.session import ensure_checkpoint_dir
 from linegrain.sources.bids import BID_COLUMNS, classify_bids
-from linegrain.sources.geo import classify_geo, current_records
+from linegrain.sources.geo import classify_geo, current_records, geo_rejects, parse_geo_records
 from linegrain.sources.headlines import parse_headlines
 from linegrain.sources.lines import commit_folder, list_files, part_index, path_exists, staging_folder, write_lines
 
@@ -157,3 +161,55 @@ def bid_summary_job(lines: DataFrame, output_path: str, top_n: int = 5, overwrit
         df = spark.read.parquet(f"{output_path}/{name}")
         out = df if out is None else out.unionByName(df)
     return out
+
+
+def auction_results_job(lines: DataFrame, output_path: str, overwrite: bool = False) -> DataFrame:
+    """Settle every auction; returns the ``results`` written below ``output_path``.
+
+    Beside ``results`` lie the quarantine ``rejects``, ``price_curves`` (the fitted price curve
+    of each item type) and ``expected_prices``. All four are published with one rename.
+    """
+    spark = lines.sparkSession
+    if path_exists(spark, output_path) and not overwrite:
+        raise FileExistsError(f"output already exists: {output_path}")
+    staging = staging_folder(output_path)
+    classified = classify_bids(lines)
+    classified.filter(~F.col("valid")).select("line_id", "file_name", "n_fields", "value").write.parquet(f"{staging}/rejects")
+    auction_results(classified.filter("valid")).write.parquet(f"{staging}/results")
+    results = spark.read.parquet(f"{staging}/results")
+    price_curves(results).write.parquet(f"{staging}/price_curves")
+    expected_prices(results, spark.read.parquet(f"{staging}/price_curves")).write.parquet(f"{staging}/expected_prices")
+    commit_folder(spark, staging, output_path, overwrite)
+    return spark.read.parquet(f"{output_path}/results")
+
+
+def geo_places_job(
+    a_lines: DataFrame, b_lines: DataFrame, output_path: str, d: float = 100.0, s: float = 0.5, overwrite: bool = False
+) -> DataFrame:
+    """Resolve the current records of both sources into places; returns the ``records`` written.
+
+    Records that the similarity join links, directly or through others, are one place, named
+    by its first record (side A before B, then the smallest id). Below ``output_path`` lie
+    ``records`` (``side, id, place_side, place_id, n_records``), ``places`` (one row each) and the
+    quarantine ``rejects``, published with one rename.
+    """
+    check_thresholds(d, s)
+    spark = a_lines.sparkSession
+    if path_exists(spark, output_path) and not overwrite:
+        raise FileExistsError(f"output already exists: {output_path}")
+    ensure_checkpoint_dir(spark)
+    staging = staging_folder(output_path)
+    geo_rejects(a_lines, b_lines).write.parquet(f"{staging}/rejects")
+    records = current_records(parse_geo_records(a_lines, b_lines)).checkpoint()
+    name = lambda side, id_: F.struct(side.alias("side"), id_.alias("id"))
+    links = similarity_join(records, d, s).select(
+        name(F.lit("A"), F.col("a_id")).alias("a"), name(F.lit("B"), F.col("b_id")).alias("b")
+    )
+    placed = records.select("side", "id", name(F.col("side"), F.col("id")).alias("node"))
+    placed = placed.join(connected_components(links), "node", "left").withColumn("place", F.coalesce("component", "node")).checkpoint()
+    places = placed.groupBy("place").agg(F.count(F.lit(1)).alias("n_records"))
+    columns = [F.col("place.side").alias("place_side"), F.col("place.id").alias("place_id"), "n_records"]
+    places.select(*columns).write.parquet(f"{staging}/places")
+    placed.join(places.checkpoint(), "place").select("side", "id", *columns).write.parquet(f"{staging}/records")
+    commit_folder(spark, staging, output_path, overwrite)
+    return spark.read.parquet(f"{output_path}/records")

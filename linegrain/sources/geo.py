@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linegrain.functions.text import WHITESPACE_CLASS, evaluate_once, strip_cr, term_set, trim_whitespace
@@ -124,3 +124,23 @@ def current_records(parsed: DataFrame) -> DataFrame:
         .agg(F.max_by(payload, version).alias("r"))
         .select("side", "id", "r.x", "r.y", "r.terms", "r.line_id")
     )
+
+
+def record_history(parsed: DataFrame) -> DataFrame:
+    """``side, id, version, x, y, terms, valid_from, valid_to``: every version of each record.
+
+    A line starts a version if its values differ from those of the line loaded before it; of
+    lines loaded at the same time the one with the largest ``line_id`` counts. The current
+    version has no ``valid_to``. Repeated loads fold before the shuffle.
+    """
+    loads = parsed.groupBy("side", "id", "loaded_at").agg(F.max_by(F.struct("x", "y", "terms"), "line_id").alias("r"))
+    in_time = Window.partitionBy("side", "id").orderBy("loaded_at")
+    starts = loads.withColumn("_before", F.lag("r").over(in_time)).filter(~F.col("r").eqNullSafe(F.col("_before")))
+    return starts.select(
+        "side",
+        "id",
+        F.row_number().over(in_time).alias("version"),
+        "r.*",
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(in_time).alias("valid_to"),
+    )
