@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linegrain.functions.text import WHITESPACE_CLASS, WHITESPACE_RUN
 from linegrain.operators import simjoin as J
+from linegrain.operators.nearest import nearest_related
 from linegrain.plans import jobs, reports
 from linegrain.session import new_run_dir
 from linegrain.sources.geo import current_records, geo_rejects as _geo_rejects
@@ -173,6 +174,11 @@ def geo_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return record_history(_parse_geo_records(*_sides(spark, tables_dir)))
 
 
+def nearest_related_records(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` nearest B records that share a term with each A record, however far away."""
+    return nearest_related(_current(spark, tables_dir), k)
+
+
 def geo_places_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``side, id, place_side, place_id, n_records``: the place that each current record observes."""
     run = new_run_dir(spark, "geo_places_job")
@@ -353,3 +359,10 @@ GEO_RECORD_HISTORY_SQL = _with(
     "SELECT side, id, row_number() OVER w AS version, x, y, terms, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to "
     "FROM starts WINDOW w AS (PARTITION BY side, id ORDER BY loaded_at)"
 )
+NEAREST_RELATED_RECORDS_SQL = _with(
+    ", related AS (SELECT a.id AS a_id, b.id AS b_id, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance, "
+    "len(list_intersect(a.terms, b.terms)) AS n_shared "
+    "FROM cur a JOIN cur b ON a.side = 'A' AND b.side = 'B' AND list_has_any(a.terms, b.terms)) "
+    "SELECT a_id, row_number() OVER w::INTEGER AS position, b_id, distance, n_shared FROM related "
+    "WINDOW w AS (PARTITION BY a_id ORDER BY distance, b_id) QUALIFY row_number() OVER w <= 3"
+)

@@ -13,6 +13,7 @@ from linegrain.functions.text import WHITESPACE_RUN
 from linegrain.operators import sketches, trends
 from linegrain.operators import terms as T
 from linegrain.operators.similar_sets import similar_pairs
+from linegrain.operators.themes import headline_themes
 from linegrain.operators.topics import period_totals, top_terms_per_period as _top_terms_per_period
 from linegrain.operators.topics import topic_terms_by_period
 from linegrain.plans import jobs, reports
@@ -212,6 +213,11 @@ def topic_term_companions(
     return trends.companions(_parsed(spark, tables_dir), T.topic_terms(freqs, n, m), T.stopwords(freqs, n), k)
 
 
+def headline_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``line_id, theme, share, theme_terms``: each headline's main theme, learned from shared words."""
+    return headline_themes(_parsed(spark, tables_dir))
+
+
 def similar_headlines(spark: SparkSession, tables_dir: str, s: float = 0.5) -> DataFrame:
     """``line_id_1, line_id_2, similarity`` of all headlines that share at least half of their terms."""
     return similar_pairs(_parsed(spark, tables_dir), s)

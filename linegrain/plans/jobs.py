@@ -67,7 +67,7 @@ def similarity_join_job(
 
     Below ``output_path`` lie ``report`` and ``rejects``, published together with one
     rename: a stopped run leaves neither, and can be run again. Malformed lines go to the
-    Parquet quarantine ``rejects`` (``side, line_id, value``) instead of failing the job;
+    Parquet quarantine ``rejects`` (``side, line_id, file_name, value``) instead of failing the job;
     the latest loaded version of each record id is joined. The report is range-ordered
     part files whose names sort into report order (by numeric a id, then b id). Returns
     ``line_no, value`` of the written report.
@@ -76,10 +76,10 @@ def similarity_join_job(
     spark = a_lines.sparkSession
     if path_exists(spark, output_path) and not overwrite:
         raise FileExistsError(f"output already exists: {output_path}")
-    cols = ["line_id", "line", "loaded_at"]
+    cols = ["line_id", "file_name", "line", "loaded_at"]
     classified = classify_geo(a_lines.select(*cols), "A").unionByName(classify_geo(b_lines.select(*cols), "B"))
     staging = staging_folder(output_path)
-    classified.filter(~F.col("valid")).select("side", "line_id", "value").write.parquet(f"{staging}/rejects")
+    classified.filter(~F.col("valid")).select("side", "line_id", "file_name", "value").write.parquet(f"{staging}/rejects")
     valid = classified.filter(F.col("valid")).select("side", "line_id", "id", "x", "y", "terms", "loaded_at")
     pairs = similarity_join(current_records(valid), d, s)
     parts = similarity_report_parts(pairs, num_parts)
