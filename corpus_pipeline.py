@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of each document's tokens in sequences of 2048."""
+    """Each document's tokens, with their place in sequences of 2048."""
     return packing.pack_documents(docs, capacity=2048)
 
 

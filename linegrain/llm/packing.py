@@ -1,7 +1,7 @@
 """Pack tokenized documents into training sequences of a fixed length.
 
-Documents are tokenized where they lie; only their lengths are shuffled. Pieces go to
-groups of a bounded size, and each group is packed on its own with the sum-of-squares
+Documents are tokenized where they lie. Their pieces go to groups of a bounded size, token
+ids included, and each group is packed on its own with the sum-of-squares
 rule: a piece goes to the open sequence for which the sum over all residual gaps of
 (number of open sequences with that gap) squared becomes smallest. That rule keeps many
 different gaps open, so that later pieces find one they fill exactly.
@@ -11,26 +11,25 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegrain.llm.rows import saved, texts
+from linegrain.llm.rows import texts
 
-#: Pieces packed by one task. It bounds the task's memory; the sequences left partly
-#: empty at a group's end are few beside the thousands that it fills.
-PIECES_PER_GROUP = 50_000
+#: Bytes of text whose tokens one task packs. It bounds the task's memory; the sequences left
+#: partly empty at a group's end are few beside the thousands that it fills.
+BYTES_PER_GROUP = 1 << 26
 #: Words kept with their ids in each Python worker.
 CACHED_WORDS = 600_000
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
 #: The parts of a word between two spaces that are tokenized apart from each other.
 _PARTS = re.compile(r"\s|[^\W_]+|(?:[^\w\s]|_)+")
 #: Apostrophes, control separators and special tokens take characters from their neighbours.
@@ -120,7 +119,8 @@ class ByteLevelIds:
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Each document as pieces of at most ``capacity`` tokens, its end token included.
 
-    Returns ``doc_id, piece, start, length, ids_crc32``. Only documents longer than
+    Returns ``doc_id, piece, start, length, ids``; ``ids`` are the piece's token ids as
+    little-endian unsigned 32-bit integers. Only documents longer than
     ``capacity`` are cut; their first piece takes the remainder, all others are full.
     Null and empty texts have one piece, the end token.
     """
@@ -136,13 +136,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
                 start, stop = 0, (n - 1) % capacity + 1
                 piece = 0
                 while start < n:
-                    rows.append((doc, piece, start, stop - start, zlib.crc32(data[4 * start : 4 * stop])))
+                    rows.append((doc, piece, start, stop - start, data[4 * start : 4 * stop]))
                     start, stop, piece = stop, stop + capacity, piece + 1
             columns = zip(*rows) if rows else [[]] * 5
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, types)],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"],
+                names=["doc_id", "piece", "start", "length", "ids"],
             )
 
     return texts(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, _PIECES)
@@ -179,31 +179,34 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return sequence, offset
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, per_group: int = PIECES_PER_GROUP) -> DataFrame:
+def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 2048) -> DataFrame:
     """Adds ``sequence_id, offset`` to pieces that have a ``length`` of at most ``capacity``.
 
     Pieces of a sequence lie one after another from offset 0. Full pieces are sequences
     of their own. Equal rows are packed one by one.
     """
-    pieces = saved(pieces)
-    groups = max(1, -(-pieces.count() // per_group))
-    schema = f"{_PIECES}, sequence_id long, offset long"
 
-    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece", "ids_crc32"], kind="stable").reset_index(drop=True)
-        number, place = sum_of_squares(rows["length"].to_numpy(), capacity)
-        return rows.drop(columns="_lg_group").assign(sequence_id=number * groups + int(key[0]), offset=place)
+    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        _encoder.cache_clear()  # a group of token ids needs the room of the known words
+        order = pc.sort_indices(rows, sort_keys=[(c, "ascending") for c in ("doc_id", "piece", "ids")]).to_numpy()
+        number, place = np.empty((2, len(order)), np.int64)
+        number[order], place[order] = sum_of_squares(rows["length"].to_numpy()[order], capacity)
+        rows = rows.drop_columns("_lg_group").append_column("sequence_id", pa.array(number * groups + key[0].as_py()))
+        return rows.append_column("offset", pa.array(place))
 
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("_lg_group")
-    return pieces.select("*", group).groupBy("_lg_group").applyInPandas(pack, schema)
+    group = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(groups)).alias("_lg_group")
+    return pieces.select("*", group).groupBy("_lg_group").applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048) -> DataFrame:
-    """Tokenize ``docs`` and pack them: one row per piece with its sequence and place.
+    """Tokenize ``docs`` and pack them: one row per piece with its token ids, sequence and place.
 
-    ``tokenizer_path`` defaults to ``byte_bpe_50k.json`` in the folder that the
-    environment variable ``TOKENIZER_DIR`` names. Needs ``doc_id, text``; other columns
-    are ignored. An empty table gives no rows.
+    The ``ids`` of a sequence's pieces, joined in the order of their ``offset``, are the
+    training sequence. ``tokenizer_path`` defaults to ``byte_bpe_50k.json`` in the folder
+    that the environment variable ``TOKENIZER_DIR`` names. Needs ``doc_id, text``; other
+    columns are ignored. An empty table gives no rows. ``docs`` are read twice: their size
+    settles the number of groups.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_pieces(tokenized_pieces(docs, path, capacity), capacity)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return pack_pieces(tokenized_pieces(docs, path, capacity), 1 + size // BYTES_PER_GROUP, capacity)

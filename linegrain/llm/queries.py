@@ -78,5 +78,6 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The place of every tokenized document in training sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), capacity=2048)
+    """The place of every tokenized document in training sequences of 2048 tokens, with a checksum of its tokens."""
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), capacity=2048)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -312,7 +312,7 @@ def test_packed_pieces_fill_sequences_without_gaps(spark, odd_docs, no_docs):
         ids, own = plain(text) + b"\0" * 4, sorted(pieces[doc], key=lambda r: r.piece)
         assert [r.start for r in own] == [0, *np.cumsum([r.length for r in own]).tolist()[:-1]]
         assert all(r.length == 512 for r in own[1:]) and sum(r.length for r in own) * 4 == len(ids)
-        assert all(r.ids_crc32 == zlib.crc32(ids[4 * r.start : 4 * (r.start + r.length)]) for r in own)
+        assert b"".join(bytes(r.ids) for r in own) == ids and all(len(r.ids) == 4 * r.length for r in own)
     assert len(sequences) <= 1.05 * sum(r.length for r in found) / 512 + 1
     assert {r.doc_id for r in packing.pack_documents(odd_docs).collect()} == {None, *range(1, 8)}
     assert packing.pack_documents(no_docs).count() == 0
