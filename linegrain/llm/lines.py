@@ -2,14 +2,13 @@
 
 Lines are parsed with a log-template tree of fixed depth. Words with digits are variable
 fields. The first level of the tree is a line's number of words, the next ones its first
-words; lines that reach the same leaf belong to one template where they agree on enough
-words, and the places where they differ become variable fields as well. Every level is a
-grouping that Spark combines before it shuffles, so a line that a third of all documents
+words. A leaf can hold several templates: its lines are compared with those that share a
+block of further words, and belong to the template of the first of them where they agree
+with it on enough words. The places where they differ are variable fields as well. Every level is a grouping that Spark combines before it shuffles, so a line that a third of all documents
 share needs no task of its own.
 
 Copies of a document repeat all of its lines, but that does not make them boilerplate. So
-a template counts the different surroundings it is seen in, not its documents, and a
-document that would lose more than half of its text is a copy and stays whole.
+a template counts the groups of near copies that it is seen in, not its documents.
 """
 
 from __future__ import annotations
@@ -23,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linegrain.llm.rows import KEY, may_hold, member_filter, saved, with_key
+from linegrain.llm.simhash import copy_groups
 
-#: Different surroundings that make a template boilerplate.
-MIN_CONTEXTS = 20
+#: Documents, near copies counted once, that make a template boilerplate.
+MIN_CONTEXTS = 3
 #: First words of a line that lead to its leaf.
 LEADING_WORDS = 3
 #: Share of its words in which a line must agree with its leaf's template.
@@ -53,33 +53,38 @@ def parse_lines(text: str) -> Iterator[tuple[int, int, list[str]]]:
             yield at, _hash(f"{len(words)} {' '.join(words[:LEADING_WORDS])}"), words
 
 
-def _places(docs: DataFrame) -> DataFrame:
-    """One row per line: its document and number, leaf, template hash and surroundings.
+def _blocks(leaf: int, words: list[str]) -> list[int]:
+    """Hashes of the parts of a line after its leading words.
 
-    The surroundings are the smallest or the largest template hash of the document,
-    whichever is not the line's own.
+    There is one part more than words in which a line may differ from its template, so
+    each line of a template has a part in common with it.
     """
+    rest, count = words[LEADING_WORDS:], int(len(words) * (1 - SIMILARITY) + 1e-9) + 1
+    cuts = [len(rest) * i // count for i in range(count + 1)]
+    return [_hash(f"{leaf} {i} {' '.join(rest[a:b])}") for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+
+
+def _places(docs: DataFrame) -> DataFrame:
+    """One row per line: its document and number, leaf and template hash."""
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for k1, k2, text in zip(*(batch[c] for c in batch)):
-                lines = [(at, leaf, _hash(" ".join(words))) for at, leaf, words in parse_lines(text)]
-                low, high = min((x[2] for x in lines), default=0), max((x[2] for x in lines), default=0)
-                out += [(k1, k2, at, leaf, own, high if own == low else low) for at, leaf, own in lines]
-            yield pd.DataFrame(out, columns=[*KEY, "at", "leaf", "template", "around"])
+                out += [(k1, k2, at, leaf, _hash(" ".join(words))) for at, leaf, words in parse_lines(text)]
+            yield pd.DataFrame(out, columns=[*KEY, "at", "leaf", "template"])
 
-    schema = f"{KEY[0]} long, {KEY[1]} int, at int, leaf long, template long, around long"
+    schema = f"{KEY[0]} long, {KEY[1]} int, at int, leaf long, template long"
     return docs.select(*KEY, F.coalesce("text", F.lit("")).alias("text")).mapInPandas(parse, schema)
 
 
 def _recurring(rows: DataFrame, by: str, min_contexts: int) -> DataFrame:
-    """Values of ``by`` that are seen in at least ``min_contexts`` different surroundings."""
+    """Values of ``by`` that are seen in at least ``min_contexts`` groups of near copies."""
     return rows.groupBy(by, "around").agg(F.lit(1)).groupBy(by).agg(F.count("*").alias("n")).filter(F.col("n") >= min_contexts).select(by)
 
 
 def _lines_of(docs: DataFrame, leaves: DataFrame) -> DataFrame:
-    """``(key), at, leaf, words`` of the lines that reach the given leaves."""
+    """``(key), at, leaf, words, blocks`` of the lines that reach the given leaves."""
     known = member_filter(leaves, "leaf")
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,30 +93,34 @@ def _lines_of(docs: DataFrame, leaves: DataFrame) -> DataFrame:
             for k1, k2, text in zip(*(batch[c] for c in batch)):
                 rows = [(k1, k2, *line) for line in parse_lines(text)]
                 wanted = may_hold(known, np.array([r[3] for r in rows], np.int64))
-                out += [r for r, w in zip(rows, wanted) if w]  # one document's words at a time
-            yield pd.DataFrame(out, columns=[*KEY, "at", "leaf", "words"])
+                out += [(*r, _blocks(*r[3:])) for r, w in zip(rows, wanted) if w]  # one document's words at a time
+            yield pd.DataFrame(out, columns=[*KEY, "at", "leaf", "words", "blocks"])
 
-    schema = f"{KEY[0]} long, {KEY[1]} int, at int, leaf long, words array<string>"
+    schema = f"{KEY[0]} long, {KEY[1]} int, at int, leaf long, words array<string>, blocks array<long>"
     lines = docs.select(*KEY, F.coalesce("text", F.lit("")).alias("text")).mapInPandas(parse, schema)
     return lines.join(leaves, "leaf")
 
 
 def boilerplate_lines(docs: DataFrame, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
     """``(key), removed``: the 0-based numbers of the boilerplate lines of each document."""
-    places = saved(_places(docs))
+    groups = copy_groups(docs)
+    places = saved(_places(docs).join(groups, KEY))
     same = saved(_recurring(places, "template", min_contexts))
-    # Lines that recur word for word are settled; the others of a leaf vote on its template.
+    # Lines that recur word for word are settled; the others are compared within their blocks.
     rest = places.join(same, "template", "left_anti")
     leaves = saved(_recurring(rest, "leaf", min_contexts))
     settled = places.join(same, "template").select(*KEY, "at")
     lines = saved(_lines_of(docs, leaves).join(settled, [*KEY, "at"], "left_anti"))
-    votes = lines.select("leaf", F.posexplode("words").alias("place", "word")).groupBy("leaf", "place", "word").agg(F.count("*").alias("n"))
-    winner = votes.groupBy("leaf", "place").agg(F.max(F.struct("n", "word")).alias("w"))
-    voted = winner.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("place", "w.word"))).getField("word").alias("voted"))
-    agree = F.size(F.filter(F.zip_with("words", "voted", lambda a, b: a == b), lambda x: x))
-    alike = lines.join(saved(voted), "leaf").filter(agree >= F.size("voted") * F.lit(SIMILARITY)).select(*KEY, "at")
-    alike = saved(alike.join(places, [*KEY, "at"]))
-    general = alike.join(saved(_recurring(alike, "leaf", min_contexts)), "leaf").select(*KEY, "at")
+    line = F.struct(*KEY, "at")
+    near = lines.join(groups, KEY).select(line.alias("line"), "around", F.explode("blocks").alias("block"))
+    near = near.join(saved(_recurring(near, "block", min_contexts)), "block")
+    first = near.groupBy("block").agg(F.min("line").alias("first"))
+    # The lines of a template mostly have the same first line in all of their blocks.
+    pairs = near.join(first, "block").select("line", "around", "first").distinct()
+    pairs = pairs.join(lines.select(line.alias("line"), "words"), "line").join(lines.select(line.alias("first"), F.col("words").alias("template")), "first")
+    agree = F.size(F.filter(F.zip_with("words", "template", lambda a, b: a == b), lambda x: x))
+    alike = saved(pairs.filter(agree >= F.size("template") * F.lit(SIMILARITY)).select("line", "around", "first"))
+    general = alike.join(saved(_recurring(alike, "first", min_contexts)), "first").select("line.*")
     return settled.union(general).groupBy(*KEY).agg(F.collect_set("at").alias("removed"))
 
 

@@ -257,6 +257,22 @@ def test_boilerplate_goes_and_copies_stay(spark, odd_docs, no_docs):
     assert lines.drop_boilerplate(no_docs).count() == 0
 
 
+def test_boilerplate_goes_from_few_documents_and_leaves_with_two_templates(spark):
+    rng = random.Random(13)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(7))
+    say = lambda n: " ".join(word() for _ in range(n))
+    passage, header = say(12), say(4)
+    first, second = (f"sent to you {say(6)} {{}} {say(2)}" for _ in range(2))  # same length and first words
+    rows = []
+    for i in range(8):
+        own = [say(9) for _ in range(3)]
+        rows.append((i, "\n".join([header, *own, passage]), "\n".join(own)))
+        own = [say(20), say(20)]
+        rows.append((40 + i, "\n".join([own[0], (first, second)[i % 2].format(word()), own[1]]), "\n".join(own)))
+    found = lines.drop_boilerplate(spark.createDataFrame([r[:2] for r in rows], DOCS)).collect()
+    assert {r.doc_id: r.text for r in found} == {i: left for i, _, left in rows}
+
+
 # Benchmark leaks
 
 
