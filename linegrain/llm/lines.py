@@ -30,8 +30,6 @@ MIN_CONTEXTS = 3
 LEADING_WORDS = 3
 #: Share of its words in which a line must agree with its leaf's template.
 SIMILARITY = 0.8
-#: Largest share of its characters that a document loses.
-MAX_LOSS = 0.5
 
 _DIGIT = re.compile(r"\d")
 
@@ -125,12 +123,12 @@ def boilerplate_lines(docs: DataFrame, min_contexts: int = MIN_CONTEXTS) -> Data
 
 
 def without_lines(text: str | None, removed) -> tuple[str | None, int]:
-    """The text without the numbered lines, and their number; whole if it would lose too much."""
+    """The text without the numbered lines, and their number."""
     if text is None or removed is None:
         return text, 0
     gone = set(removed)
     kept = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-    return (kept, len(gone)) if len(kept) >= len(text) * (1 - MAX_LOSS) else (text, 0)
+    return kept, len(gone)
 
 
 def _without(text: Column, removed: Column) -> Column:

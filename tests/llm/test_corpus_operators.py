@@ -257,7 +257,7 @@ def test_boilerplate_goes_and_copies_stay(spark, odd_docs, no_docs):
     assert lines.drop_boilerplate(no_docs).count() == 0
 
 
-def test_boilerplate_goes_from_few_documents_and_leaves_with_two_templates(spark):
+def test_boilerplate_goes_from_short_documents_and_leaves_with_two_templates(spark):
     rng = random.Random(13)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(7))
     say = lambda n: " ".join(word() for _ in range(n))
@@ -267,6 +267,8 @@ def test_boilerplate_goes_from_few_documents_and_leaves_with_two_templates(spark
     for i in range(8):
         own = [say(9) for _ in range(3)]
         rows.append((i, "\n".join([header, *own, passage]), "\n".join(own)))
+        own = say(5)
+        rows.append((20 + i, f"{own}\n{passage}", own))
         own = [say(20), say(20)]
         rows.append((40 + i, "\n".join([own[0], (first, second)[i % 2].format(word()), own[1]]), "\n".join(own)))
     found = lines.drop_boilerplate(spark.createDataFrame([r[:2] for r in rows], DOCS)).collect()
