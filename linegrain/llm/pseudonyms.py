@@ -3,7 +3,8 @@
 Numbers and dates are first validated (check digits, calendar, address ranges), and then
 permuted within the set of all valid values by a keyed Feistel network. So a card number
 turns into another valid card number and a date into another date. Under one key equal
-values get equal pseudonyms in every document, and the key holder can undo them.
+values get equal pseudonyms in every document, and the key holder can undo them. Only a value right
+after digits that belong to no value may be read differently then.
 """
 
 from __future__ import annotations
@@ -76,13 +77,12 @@ def _card(text: str, key: bytes, undo: bool) -> str | None:
 
 
 def _phone(text: str, key: bytes, undo: bool) -> str | None:
-    """The country code stays; an area code and an exchange never start with 0 or 1."""
+    """The country code stays. Numbers whose area code or exchange starts with 0 or 1 change among themselves."""
     digits = re.sub(r"\D", "", text)
     code, digits = digits[:-10], digits[-10:]
     valid = lambda v: v >= 2 * 10**9 and v // 10**6 % 10 >= 2
-    if len(digits) < 10 or not valid(int(digits)):
-        return None
-    return _fill(text, f"{code}{_walk(int(digits), 10**10, key, 'phone', undo, valid):010}")
+    own = valid(int(digits))
+    return _fill(text, f"{code}{_walk(int(digits), 10**10, key, 'phone', undo, lambda v: valid(v) == own):010}")
 
 
 def _international(text: str, key: bytes, undo: bool) -> str | None:
@@ -174,26 +174,55 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
     "date_iso": (r"\d{4}(?P<sign>[-/.])\d{2}(?P=sign)\d{2}(?!\d)", _date("ymd")),
     "date_day_first": (r"\d{2}(?P<mark>[-.])\d{2}(?P=mark)\d{4}(?!\d)", _date("dmy")),
     "date_month_first": (r"\d{2}/\d{2}/\d{4}(?!\d)", _date("mdy")),
+    "date_slash_day_first": (r"\d{2}/\d{2}/\d{4}(?!\d)", _date("dmy")),
     "address": (r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
     "social": (r"\d{3}-\d{2}-\d{4}(?![-\d])", _social),
-    "card": (r"\d(?:[ -]?\d){12,18}(?!\d)", _card),
     "phone": (r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", _phone),
+    "card": (r"\d(?:[ -]?\d){12,18}(?!\d)", _card),
     "international": (r"\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\d)", _international),
 }
 _ANY = re.compile(r"(?<![A-Za-z0-9.+@])(?=[A-Za-z0-9+(])(?:" + "|".join(f"(?P<{k}>{p})" for k, (p, _) in KINDS.items()) + ")")
 
 
-def replace(text: str, key: bytes, undo: bool = False) -> tuple[str, int]:
-    """The text with pseudonyms and their number; ``undo`` turns pseudonyms back."""
-    count = 0
+_EACH = {kind: re.compile(pattern) for kind, (pattern, _) in KINDS.items()}
+#: Kinds of no fixed length, which may run on into other numbers: whether the shortest is tried first.
+_OPEN_ENDED = {"iban": True, "card": True, "international": False}
 
-    def change(match: re.Match) -> str:
-        nonlocal count
-        new = KINDS[match.lastgroup][1](match[0], key, undo)
-        count += new is not None
-        return match[0] if new is None else new
 
-    return _ANY.sub(change, text), count
+def _find(text: str, start: int, key: bytes) -> tuple[str, int] | None:
+    """Kind and end of the first valid value that begins at ``start``."""
+    for kind, pattern in _EACH.items():
+        match = pattern.match(text, start)
+        if not match:
+            continue
+        ends = [match.end()]
+        if kind in _OPEN_ENDED:
+            ends = [e for e in range(start + 1, match.end()) if not text[e].isalnum() and pattern.fullmatch(text, start, e)] + ends
+            ends = ends if _OPEN_ENDED[kind] else ends[::-1]
+        for end in ends:
+            if KINDS[kind][1](text[start:end], key, False) is not None:
+                return kind, end
+    return None
+
+
+def replace(text: str, key: bytes, undo: bool = False) -> tuple[str, int]:
+    """The text with pseudonyms and their number; ``undo`` turns pseudonyms back."""
+    parts, count, done = [], 0, 0
+    match = _ANY.search(text)
+    while match:
+        start = match.start()
+        found = _find(text, start, key)
+        if found:
+            kind, end = found
+            old = new = text[start:end]
+            while True:  # a pseudonym must be read as the same kind and length again
+                new = KINDS[kind][1](new, key, undo)
+                if new == old or _find(new, 0, key) == (kind, len(new)):
+                    break
+            parts += [text[done:start], new]
+            count, done = count + 1, end
+        match = _ANY.search(text, done if found else start + 1)
+    return "".join([*parts, text[done:]]), count
 
 
 def pseudonym_column(text: Column, key: str, undo: bool = False) -> Column:

@@ -146,6 +146,27 @@ def test_pseudonyms_keep_their_format_and_can_be_undone(spark, odd_docs, no_docs
     assert pseudonyms.pseudonymize(no_docs, "secret").count() == 0
 
 
+# All of these are made up for the test: a text and the values in it.
+BESIDE_OTHER_NUMBERS = [
+    ("4111 1111 1111 1111 12/25", ["4111 1111 1111 1111"]),
+    ("212-555-0147 2024", ["212-555-0147"]),
+    ("25/12/1990", ["25/12/1990"]),
+    ("+1 (055) 155-0147", ["(055) 155-0147"]),
+    ("order 1234 4111 1111 1111 1111", ["4111 1111 1111 1111"]),
+]
+
+
+@pytest.mark.parametrize("text, values", BESIDE_OTHER_NUMBERS)
+def test_values_beside_other_numbers_are_replaced(text, values):
+    for i in range(30):
+        key = b"key %d" % i
+        new, count = pseudonyms.replace(text, key)
+        assert count == len(values) and not any(v in new for v in values)
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", text)
+        if not text.startswith("order"):
+            assert pseudonyms.replace(new, key, undo=True) == (text, count)
+
+
 # Language model
 
 
