@@ -1,7 +1,9 @@
 """Main text of web pages, without the template of their site.
 
 Each page is parsed into a tree. Elements that never hold main text (menus, headers,
-footers, forms, adverts, notices, comments) go by their tag, role or class. What a site
+footers, forms, adverts, notices, comments) go by their tag, role or class. A class or id
+can also name the layout around the main text, so an element with an article or most of the
+page's text never goes by its name. What a site
 repeats without such marks is found by its pages: every remaining element subtree is
 hashed, Spark counts on how many different pages of a host each hash occurs, and subtrees
 that recur on many of them are deleted.
@@ -56,21 +58,50 @@ _PROSE = {*"p h1 h2 h3 h4 h5 h6 blockquote pre".split()}
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "content", "dropped")
+    __slots__ = ("tag", "parent", "content", "dropped", "marked")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool = False):
-        self.tag, self.parent, self.content, self.dropped = tag, parent, [], dropped
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool = False, marked: bool = False):
+        self.tag, self.parent, self.content, self.dropped, self.marked = tag, parent, [], dropped, marked
 
 
-def _is_dropped(tag: str, attrs: str) -> bool:
+def _judge(tag: str, attrs: str) -> tuple[bool, bool]:
+    """Whether an element goes for its tag, role or state, and whether its name marks it."""
     if tag in _NEVER:
-        return True
-    if not attrs.strip() or tag in ("html", "body", "article", "main"):
-        return False
+        return True, False
+    if not attrs.strip() or tag in ("html", "body", "main"):
+        return False, False
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attrs)}
     named = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", f"{found.get('class', '')} {found.get('id', '')}").lower()
     hidden = re.search(r"(?:^|\s)hidden(?:\s|=|$)", attrs) or found.get("aria-hidden") == "true"
-    return bool(found.get("role", "").lower() in _ROLES or hidden or _MARKS.search(named))
+    firm = bool(found.get("role", "").lower() in _ROLES or hidden)
+    return firm and tag != "article", bool(_MARKS.search(named))
+
+
+def _drop_marked(root: _Element) -> None:
+    """Drop elements by their names, except those around the main text.
+
+    An article that is marked itself, such as a comment, does not keep the elements around it.
+    """
+    sizes: list[list] = []  # of each open element: characters of text, and whether it holds an article
+    marked = []
+    for node, entered in _walk(root):
+        if isinstance(node, str):
+            sizes[-1][0] += len("".join(node.split()))
+        elif node.dropped:
+            continue
+        elif entered:
+            sizes.append([0, False])
+        else:
+            size, holds = sizes.pop()
+            if node.marked and node.tag != "article" and not holds:
+                marked.append((node, size))
+            if sizes:
+                sizes[-1][0] += size
+                sizes[-1][1] |= holds or node.tag == "main" or (node.tag == "article" and not node.marked)
+            else:
+                whole = size
+    for node, size in marked:
+        node.dropped = 2 * size <= whole
 
 
 def parse(page: str) -> _Element:
@@ -95,7 +126,7 @@ def parse(page: str) -> _Element:
                 found = found.parent
             if found.tag in closes and found.parent:
                 at = found.parent
-            new = _Element(tag, at, _is_dropped(tag, scan["attrs"]))
+            new = _Element(tag, at, *_judge(tag, scan["attrs"]))
             at.content.append(new)
             if tag in _RAW:
                 close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, end)
@@ -105,6 +136,7 @@ def parse(page: str) -> _Element:
         scan = _TOKEN.search(page, end)
     if end < len(page):
         at.content.append(page[end:])
+    _drop_marked(root)
     return root
 
 

@@ -217,6 +217,15 @@ def test_main_text_of_pages(spark):
     assert (found[90], found[91], found[92]) == ("", "", "a bc") and len(found) == len(rows)
 
 
+def test_layout_names_do_not_delete_the_main_text():
+    side = "<div class='sidebar'>Links</div>"
+    for name in ("content-sidebar-wrap", "site has-sidebar"):
+        assert html.extract(f"<body><div class='{name}'><article><p>Own words.</p></article>{side}</div></body>") == "Own words."
+        assert html.extract(f"<body><div class='{name}'><p>Own words of the page.</p>{side}</div></body>") == "Own words of the page."
+    comment = "<div class='comments'><article class='comment'>I agree.</article></div>"
+    assert html.extract(f"<article>A longer text.</article>{comment}") == "A longer text."
+
+
 # Near duplicates
 
 
