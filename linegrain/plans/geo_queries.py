@@ -205,7 +205,7 @@ fields AS (
 parts AS (
   SELECT *,
          CASE WHEN len(f) = 3 AND regexp_matches(f[1], '(?s)^.[0-9]+$') THEN TRY_CAST(substr(f[1], 2) AS BIGINT) END AS pid,
-         string_split(regexp_replace(regexp_replace(f[2], '^[(]+', ''), '[)]+$', ''), ',') AS xy
+         string_split(trim(f[2], '()'), ',') AS xy
   FROM fields),
 typed AS (
   SELECT *,

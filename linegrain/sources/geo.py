@@ -27,9 +27,9 @@ def classify_geo(lines: DataFrame, side: str) -> DataFrame:
 
     A line (one trailing CR removed, then trimmed) is valid when it splits at ``#``
     into exactly three fields; the first is one tag character and an all-digit id
-    (leading zeros allowed); the second, without leading ``(`` and trailing ``)``,
-    is two finite numbers separated by one comma; the third holds the terms, which
-    keep their case. The side comes from the table, never from the tag. ``reason``
+    (leading zeros allowed); the second, without the parentheses of either kind at
+    both of its ends, is two finite numbers separated by one comma; the third holds
+    the terms, which keep their case. The side comes from the table, never from the tag. ``reason``
     names the first rule a malformed line breaks: ``empty``, ``field_count``,
     ``id`` or ``coordinates`` (not two finite numbers).
     """
@@ -38,8 +38,7 @@ def classify_geo(lines: DataFrame, side: str) -> DataFrame:
     f2 = F.get(fields, 1)
     f3 = F.get(fields, 2)
     id_text = F.regexp_extract(f1, _TAG_AND_ID, 1)
-    inner = F.regexp_replace(F.regexp_replace(f2, r"^[(]+", ""), r"[)]+\z", "")
-    xy = F.split(inner, ",", -1)
+    xy = F.split(F.btrim(f2, F.lit("()")), ",", -1)
     df = (
         lines.withColumn("side", F.lit(side))
         .withColumn("value", strip_cr("line"))

@@ -45,7 +45,7 @@ def clean_lines(spark: SparkSession, tables_dir: str, tables: Sequence[str] = tu
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Plain text files as one ``value`` row per line; LF and CRLF endings alike."""
-    return spark.read.text(path).select(strip_cr("value").alias("value"))
+    return spark.read.option("lineSep", "\n").text(path).select(strip_cr("value").alias("value"))
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:

@@ -43,6 +43,23 @@ def test_geo_lines(spark):
     assert {r.side for r in parsed.collect()} == {"A"}
 
 
+def test_parentheses_around_coordinates(spark):
+    """Those of either kind go from both ends; one within the numbers makes the line malformed. The SQL agrees."""
+    import duckdb
+
+    from linegrain.plans.geo_queries import PARSE_GEO_RECORDS_SQL
+
+    fields = ["((1,2)(", ")(1,2", "1,2", "(1),2", "()", "(1,2) ", "( (1,2)", "))1 , 2(("]
+    rows = [(i, "a", f"A1#{f}#a b", None) for i, f in enumerate(fields)]
+    df = spark.createDataFrame(rows, LINES)
+    got = {r.line_id: (r.x, r.y) for r in parse_geo_records(df, df.limit(0)).collect()}
+    assert got == {i: (1.0, 2.0) for i in (0, 1, 2, 7)}
+    con = duckdb.connect()
+    con.register("geo_a_lines", df.toArrow())
+    con.register("geo_b_lines", df.limit(0).toArrow())
+    assert {r[1] for r in con.execute(PARSE_GEO_RECORDS_SQL).fetchall()} == set(got)
+
+
 def test_current_records_latest_version_wins(spark):
     import datetime as dt
 
