@@ -9,11 +9,7 @@ different gaps open, so that later pieces find one they fill exactly.
 
 from __future__ import annotations
 
-import os
-import re
-from array import array
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,98 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linegrain.llm.rows import texts
+from linegrain.llm.tokens import default_tokenizer, encoder
 
 #: Bytes of text whose tokens one task packs. It bounds the task's memory; the sequences left
 #: partly empty at a group's end are few beside the thousands that it fills.
 BYTES_PER_GROUP = 1 << 26
-#: Words kept with their ids in each Python worker.
-CACHED_WORDS = 600_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-#: The parts of a word between two spaces that are tokenized apart from each other.
-_PARTS = re.compile(r"\s|[^\W_]+|(?:[^\w\s]|_)+")
-#: Apostrophes, control separators and special tokens take characters from their neighbours.
-_JOINED = re.compile(r"\s\s|[\x1c-\x1f']|<[|]")
-
-#: Byte-level vocabularies write each byte as one character: visible Latin-1 characters
-#: stand for themselves, all other bytes for the characters from U+0100 on, in order.
-_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_SYMBOLS = dict(zip((b for b in range(256) if b not in _VISIBLE), range(256, 512)))
-
-
-@cache
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
-
-@cache
-def _encoder(path: str) -> ByteLevelIds:
-    """One encoder for each Python worker, which keeps its known words from task to task."""
-    return ByteLevelIds(path)
-
-
-class _Words(dict):
-    """Token ids of words, each with the space before it; a new word is tokenized once."""
-
-    def __init__(self, tokenizer):
-        super().__init__()
-        self.tokenizer, self.model = tokenizer, tokenizer.model
-        self.parts: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise ValueError("white space runs on")
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        if _JOINED.search(word):
-            found = self.ids(" " + word)
-        else:
-            first, *rest = _PARTS.findall(word)
-            found = b"".join(self.part(p) for p in (" " + first, *rest))
-        self[word] = found
-        return found
-
-    def part(self, part: str) -> bytes:
-        found = self.parts.get(part)
-        if found is None:
-            if len(self.parts) > CACHED_WORDS:
-                self.parts.clear()
-            if part.lstrip(" ").isalpha():  # letters are one pre-token, which the model takes as it is
-                letters = part.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-                found = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
-            else:
-                found = self.ids(part)
-            self.parts[part] = found
-        return found
-
-
-class ByteLevelIds:
-    """Token ids of texts for a byte-level BPE whose pre-tokens keep their leading space.
-
-    Such a tokenizer always cuts before a single space between two visible characters,
-    and between a word and the punctuation around it. So the ids of most words are looked
-    up; the tokenizer itself sees each new part once. Texts with runs of white space, or
-    with white space at either end, go to the tokenizer whole.
-    """
-
-    def __init__(self, path: str):
-        self.words = _Words(_tokenizer(path))
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        first, *rest = text.split(" ")
-        if first and not first[-1].isspace():
-            try:
-                return self.words.ids(first) + b"".join(map(self.words.__getitem__, rest))
-            except ValueError:
-                pass
-        return self.words.ids(text)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -127,7 +38,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _encoder(tokenizer_path)
+        ids = encoder(tokenizer_path)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -187,7 +98,6 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 2048) -> DataFra
     """
 
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        _encoder.cache_clear()  # a group of token ids needs the room of the known words
         order = pc.sort_indices(rows, sort_keys=[(c, "ascending") for c in ("doc_id", "piece", "ids")]).to_numpy()
         number, place = np.empty((2, len(order)), np.int64)
         number[order], place[order] = sum_of_squares(rows["length"].to_numpy()[order], capacity)
@@ -207,6 +117,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     columns are ignored. An empty table gives no rows. ``docs`` are read twice: their size
     settles the number of groups.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer_path or default_tokenizer()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return pack_pieces(tokenized_pieces(docs, path, capacity), 1 + size // BYTES_PER_GROUP, capacity)

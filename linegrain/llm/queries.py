@@ -15,9 +15,11 @@ from linegrain.llm.lines import drop_boilerplate
 from linegrain.llm.packing import pack_documents
 from linegrain.llm.passages import drop_repeated_passages
 from linegrain.llm.pseudonyms import pseudonymize
+from linegrain.llm.search import search_documents
 from linegrain.llm.simhash import near_duplicates
 from linegrain.llm.topk import top_k
 from linegrain.llm.toxicity import toxicity
+from linegrain.llm.windows import pack_windows
 from linegrain.sources.lines import read_table
 
 #: The setting that holds the secret key of pseudonyms. The fallback is public, and so fit
@@ -81,3 +83,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every tokenized document in training sequences of 2048 tokens, with a checksum of its tokens."""
     packed = pack_documents(read_table(spark, tables_dir, "documents"), capacity=2048)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def balanced_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every tokenized document in near-equal windows of 2048 tokens, with a checksum of its tokens."""
+    packed = pack_windows(read_table(spark, tables_dir, "documents"), capacity=2048)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=20)

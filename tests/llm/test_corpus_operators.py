@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linegrain.llm import contamination, html, katz, lines, packing, passages, pseudonyms, simhash, topk, toxicity
+from linegrain.llm import contamination, html, katz, lines, packing, passages, pseudonyms, simhash, tokens, topk, toxicity
 from linegrain.llm.rows import may_hold, member_filter, pack, unpack
 from linegrain.operators.components import connected_components
 
@@ -343,7 +343,7 @@ def test_packed_pieces_fill_sequences_without_gaps(spark, odd_docs, no_docs):
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = ["", "a  b", " lead and trail ", "don't 'll <|endoftext|> x", "tab\tline\n\nend", "é ü \x1c y", "12ab_c-d 3.5 ²3"]
-    encoder = packing.ByteLevelIds(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = tokens.ByteLevelIds(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     plain = lambda t: np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes()
     for text in [*texts, *(t for _, t in corpus(10))]:
         assert encoder.encode(text) == plain(text)
