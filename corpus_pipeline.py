@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without lines whose template recurs across the corpus."""
-    return lines.drop_boilerplate(docs).select(docs.columns)
+    return lines.drop_boilerplate(docs, count_as=None)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
