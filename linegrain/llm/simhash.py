@@ -150,12 +150,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     )
 
 
-def copy_groups(keyed: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``(key), around``: one number for all near copies of a document, for each row key."""
-    found = saved(keyed.select("doc_id", *KEY, fingerprint_column(F.col("text"), shingle).alias("fp")).dropDuplicates(KEY))
-    return saved(found.join(_components(found, max_bits), "fp").select(*KEY, F.xxhash64("first").alias("around")))
-
-
 def keep_first(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest id.
 
