@@ -9,7 +9,7 @@ them. So a word of every document costs a table no more than one number for each
 Probabilities follow Katz. Counts up to five are discounted by Good-Turing. A pair seen in
 training takes its discounted share after its first word; any other pair backs off to the
 second word's own probability, times a weight that makes the probabilities after each word
-add up to one exactly. Pairs seen once count as unseen. All words that training lacks form
+add up to one exactly. All words that training lacks form
 one unknown word, which has the mass that discounting sets free.
 """
 
@@ -34,8 +34,6 @@ TOKENS_PER_CHUNK = 2_000_000
 KEYS_PER_RANGE = 4_000_000
 #: Counts above this are reliable and not discounted by Good-Turing.
 RELIABLE = 5
-#: Counts of a pair from which on it is kept in the model.
-MIN_PAIR = 2
 
 _END = b"\n"  # no word contains white space
 _CHUNK = "chunk string, ids array<long>, sizes array<int>, held_out array<boolean>, n_tokens long, n_words long, words binary, tokens binary"
@@ -192,8 +190,8 @@ class KatzModel:
         return np.where(counts > 0, self.words(counts), free) / (self.n_tokens + free - self.words.free)
 
     def kept(self, pairs: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Discounted share of a pair after its first word; zero for pairs not in the model."""
-        return np.where(pairs >= MIN_PAIR, self.pairs(pairs) / np.maximum(before, 1), 0.0)
+        """Discounted share of a pair after its first word; zero for pairs that training lacks."""
+        return np.where(pairs > 0, self.pairs(pairs) / np.maximum(before, 1), 0.0)
 
 
 def _answers(found, kind: int, dtype: str) -> np.ndarray:
@@ -266,12 +264,12 @@ def score_texts(docs: DataFrame, held_out: Column | None = None) -> DataFrame:
                 c = _Chunk(row)
                 words, pairs = _answers(row.found, 1, "i8") >> 1, _answers(row.found, 2, "i8")
                 before = c.before[c.first]
-                mine = (pairs & 1 == 1) & (pairs >> 1 >= MIN_PAIR)
+                mine = (pairs & 1 == 1) & (pairs > 1)
                 data = np.zeros(len(c.words), _SUMS)
                 kept = model.kept(pairs[mine] >> 1, words[before[mine]])
                 data["kept"] = np.bincount(before[mine], kept, minlength=len(data))
                 data["known"] = np.bincount(before[mine], model.word(words[c.tokens[c.first[mine]]]), minlength=len(data))
-                ask = words >= MIN_PAIR
+                ask = words > 0
                 return _table([*c.questions(3, c.words[ask], data[ask], ranges, row.chunk)], _QUESTION)
 
             weights = _ask(_map_chunks(with_answers(), sum_pairs, _QUESTION), _SUMS, _weights)
@@ -280,7 +278,7 @@ def score_texts(docs: DataFrame, held_out: Column | None = None) -> DataFrame:
                 c = _Chunk(row)
                 words, pairs = _answers(row.found, 1, "i8") >> 1, _answers(row.found, 2, "i8") >> 1
                 weight = np.ones(len(words))
-                weight[words >= MIN_PAIR] = _answers(row.found, 3, "f8")
+                weight[words > 0] = _answers(row.found, 3, "f8")
                 seen, pair = words[c.tokens], pairs[c.pair]
                 kept = model.kept(pair, words[c.before])
                 backoff = weight[c.before] * model.word(words)[c.tokens]
@@ -293,7 +291,7 @@ def score_texts(docs: DataFrame, held_out: Column | None = None) -> DataFrame:
                         "n_known": total((seen > 0).astype(np.int64)),
                         "train_tokens": model.n_tokens,
                         "base_score": total(np.log10((seen + 1) / (model.n_tokens + model.n_words + 1))),
-                        "score": total(np.log10(np.where(pair >= MIN_PAIR, kept, backoff))),
+                        "score": total(np.log10(np.where(pair > 0, kept, backoff))),
                     }
                 )
 

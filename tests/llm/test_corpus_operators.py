@@ -180,7 +180,7 @@ def test_backoff_model_equals_a_plain_one_and_is_normalised(spark, odd_docs, no_
     word = {w: float(model.word(np.array([n]))[0]) for w, n in one.items()}
     unknown = float(model.word(np.array([0]))[0])
     assert math.isclose(sum(word.values()) + unknown, 1)
-    kept = {p: float(model.kept(np.array([n]), np.array([one[p[0]]]))[0]) for p, n in two.items() if n > 1}
+    kept = {p: float(model.kept(np.array([n]), np.array([one[p[0]]]))[0]) for p, n in two.items()}
     weight = {}
     for h in {h for h, _ in kept}:
         after = [w for x, w in kept if x == h]
