@@ -87,6 +87,12 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly in ``folder``, sorted; none if it does not exist."""
+    fs, p = _fs(spark, folder)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
+
+
 def staging_folder(final: str) -> str:
     """A new folder beside ``final``; readers of the parent skip names that start with ``_``."""
     parent, slash, name = final.rstrip("/").rpartition("/")

@@ -150,6 +150,50 @@ def test_correction_replaces_pairs(spark):
     assert pairs == {(1, 2)}
 
 
+def test_changes_read_only_the_tiles_around_them(spark, monkeypatch):
+    """Records of other tiles are not even opened; a record that moves leaves its old tile."""
+    import datetime as dt
+    import glob
+
+    from linegrain.streaming import tiles
+
+    monkeypatch.setattr(tiles, "COMPACT_AFTER", 2)
+    work = tempfile.mkdtemp(prefix="tiles-test-")
+    src_a, src_b, run = os.path.join(work, "a"), os.path.join(work, "b"), f"{work}/run"
+    schema = "line_id long, file_name string, line_no int, line string, loaded_at timestamp"
+
+    def deliver(source, day, *lines):
+        rows = [(100 * day + i, f"f{day}", i, line, dt.datetime(2020, 1, day)) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(source)
+
+    def pairs():
+        simjoin.maintain_similarity_join(spark, src_a, src_b, run)
+        return {(r.a_id, r.b_id) for r in simjoin.current_pairs(spark, f"{run}/pairs", f"{run}/records").collect()}
+
+    deliver(src_a, 1, "A1#(0,0)#p q", "A2#(9000,9000)#p q")
+    deliver(src_b, 2, "B1#(-1,1)#p q", "B2#(9001,9000)#p q", "B3#(4000,0)#p q")
+    assert pairs() == {(1, 1), (2, 2)}
+    far = glob.glob(f"{run}/records/tile=5_5/batch=*/*.parquet")
+    content = {path: open(path, "rb").read() for path in far}
+    assert far
+    for path in far:  # corrupted on purpose: whoever opens these files fails
+        with open(path, "wb") as file:
+            file.write(b"not a table")
+    deliver(src_a, 3, "A1#(4001,0)#p q")
+    simjoin.maintain_similarity_join(spark, src_a, src_b, run)
+    for path, data in content.items():
+        with open(path, "wb") as file:
+            file.write(data)
+    assert pairs() == {(1, 3), (2, 2)}
+    for day, x in ((4, 4002), (5, 4003), (6, 0), (7, 4001)):  # often enough to compact the tile
+        deliver(src_a, day, f"A1#({x},0)#p q")
+        assert pairs() == {(1, 1) if x == 0 else (1, 3), (2, 2)}
+    assert glob.glob(f"{run}/records/tile=2_0/base=*")
+    store = simjoin.record_store(spark, f"{run}/records", 100.0)
+    assert {(r.side, r.id) for r in store.read(["2_0"]).collect()} == {("A", 1), ("B", 3)}
+    assert store.read(["77_77"]).count() == 0 and store.read().count() == 5
+
+
 def test_pairs_for_changes_equal_brute_force(spark):
     import random
 
