@@ -1,19 +1,23 @@
-"""Toxicity scores from two character language models, one for each class.
+"""Toxicity scores from two Kneser-Ney models of words, one for each class.
 
-Both models are interpolated Kneser-Ney models of four characters: one learns from texts
-marked as toxic, the other from ordinary texts. Their highest order has counts of its own;
-rare expressions fall back on continuation counts that both classes share, so a sequence
-that neither class has seen says nothing. Inflected or glued forms of an insult still
-share most of their characters with forms seen before.
+Both models spell words letter by letter: one learns from texts marked as toxic, the other
+from ordinary texts. A letter's context is the whole beginning of its word, for which each
+class has counts of its own. Rare beginnings fall back on continuation counts that both
+classes share, so a word that neither class has seen the like of says nothing, while an
+inflected or glued form of an insult still begins like forms seen before. Letters are whole
+code points, so every script keeps its letters apart.
 
 A text is judged by length-normalised differences of the two log-likelihoods: over all of
-its characters, and over the characters that speak clearly for the toxic model. A logistic
-curve, fitted on labelled texts that the models did not count, turns both into a score.
+its letters, and over the words that speak clearly for the toxic model. A logistic curve,
+fitted on labelled texts that the models did not count, turns both into a score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,58 +30,109 @@ from linegrain.llm.rows import crc_bucket
 #: whose ids have the smallest hashes are taken.
 TEXTS_PER_CLASS = 10_000
 DISCOUNT = 0.75
-#: A character speaks clearly for the toxic model beyond this log-likelihood ratio.
-CLEAR = 1.0
-
-ORDER, SYMBOLS = 4, 32
-
-
-def _symbol_table() -> np.ndarray:
-    """32 symbols for bytes: white space, letters without case, digits, signs, other scripts."""
-    table = np.full(256, 28, np.uint32)
-    table[:33] = 0
-    table[48:58] = 27
-    for first in (65, 97):
-        table[first : first + 26] = np.arange(1, 27)
-    table[128:] = 29 + np.arange(128) % 3
-    return table
-
-
-_SYMBOL = _symbol_table()
-
-
-def grams(text: str) -> np.ndarray:
-    """The number of each four-symbol sequence of a text, with white space around it."""
-    s = _SYMBOL[np.frombuffer(b"   " + text.encode() + b" ", np.uint8)]
-    return s[:-3] << 15 | s[1:-2] << 10 | s[2:-1] << 5 | s[3:]
-
-
-def log_ratios(counts: np.ndarray) -> np.ndarray:
-    """``log p(c | abc, toxic) - log p(c | abc, ordinary)`` for each sequence ``abcc``.
-
-    ``counts`` has a row of sequence counts for the ordinary and one for the toxic class.
-    """
-    counts = counts.reshape(2, *[SYMBOLS] * ORDER).astype(float)
-    seen = (counts.sum(0) > 0).astype(float)
-    shared = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER):  # how many different symbols come before a shorter sequence
-        before = seen.sum(axis=tuple(range(ORDER - order)))
-        shared = _interpolate(before, shared)
-    toxic, ordinary = _interpolate(counts[1], shared), _interpolate(counts[0], shared)
-    return (np.log(toxic) - np.log(ordinary)).astype(np.float32).ravel()
-
-
-def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Discounted relative counts plus the mass set free, spread as the lower order says."""
-    total = counts.sum(-1, keepdims=True)
-    free = np.where(total > 0, DISCOUNT * (counts > 0).sum(-1, keepdims=True) / np.maximum(total, 1), 1.0)
-    return np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1) + free * lower
-
-
-def _evidence(ratios: np.ndarray, text: str) -> tuple[float, float]:
-    found = ratios[grams(text)]
-    clear = np.maximum(found - CLEAR, 0).sum()
-    return float(found.mean()), float(clear / np.sqrt(len(found)))
+#: A word speaks clearly for the toxic model beyond this log-likelihood ratio, and at most this far beyond.
+CLEAR, MOST = 3.0, 3.0
+#: Letters of a word that are looked at, and words whose ratios a worker keeps.
+LETTERS, KNOWN_WORDS = 12, 400_000
+
+#: Runs of letters of any script: no ASCII or Latin-1 signs and digits, general or CJK punctuation.
+_WORD = re.compile("[^\x00-\x40\x5b-\x60\x7b-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u206f\u3000-\u303f\uff00-\uff20]+")
+#: Thai to Burmese, Khmer, and Chinese and Japanese characters, which are written without spaces.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
+
+
+def words(text: str) -> list[str]:
+    """The words of a text in lower case; three letters from each place on where a script has no spaces."""
+    found = _WORD.findall(text.lower())
+    if _UNSPACED.search(text):
+        found = [p for w in found for p in ([w[i : i + 3] for i in range(len(w))] if _UNSPACED.search(w) else [w])]
+    return found
+
+
+def _spelled(found: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of each word with an end mark, zeros after it, and a hash of each beginning, the empty one first."""
+    rows = "".join([(w[:LETTERS] + "\x01").ljust(LETTERS + 1, "\0") for w in found])
+    codes = np.frombuffer(rows.encode("utf-32-le"), "<u4").reshape(-1, LETTERS + 1).astype(np.uint64)
+    keys = np.zeros((len(codes), LETTERS + 2), np.uint64)
+    for i in range(LETTERS + 1):
+        keys[:, i + 1] = _chained(keys[:, i], codes[:, i])
+    return codes, keys
+
+
+def _chained(key: np.ndarray, code: np.ndarray) -> np.ndarray:
+    mixed = (key ^ code + np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ mixed >> np.uint64(29)
+
+
+def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are in the sorted table, and the values of those."""
+    at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
+    known = keys[at] == wanted if len(keys) else np.zeros(wanted.shape, bool)
+    return known, np.where(known, values[at] if len(keys) else 0.0, 0.0)
+
+
+def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, and the place of each row among them; values are added up by place."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    return np.bincount(place, values, minlength=len(distinct)), place
+
+
+class WordRatios:
+    """``log p(word | toxic) - log p(word | ordinary)``, from each class's counts of words."""
+
+    def __init__(self, found: list[str], counts: np.ndarray):
+        """``counts`` has a row for the ordinary and one for the toxic class."""
+        codes, keys = _spelled(found)
+        used = codes > 0
+        times = used.sum(1)
+        self.keys, first, place = np.unique(keys[:, 1:][used], return_index=True, return_inverse=True)
+        n = np.array([np.bincount(place, np.repeat(c, times), minlength=len(self.keys)) for c in counts])
+        context, letter = keys[:, :-1][used][first], codes[used][first]
+        before = np.pad(codes, ((0, 0), (2, 0)))
+        two = (before[:, i : i + LETTERS + 1][used][first] for i in (0, 1))  # the two letters before
+        short = reduce(_chained, two, np.zeros(len(letter), np.uint64))
+        # Continuation counts: the distinct beginnings that end in the same three letters, whatever the class.
+        three = _chained(short, letter)
+        by_three, at = _sums(three, np.ones(len(three)))
+        once = np.unique(three, return_index=True)[1]
+        total, at_short = _sums(short, np.ones(len(short)))
+        kinds = np.bincount(at_short[once], minlength=len(total))
+        by_letter, at_letter = _sums(letter, np.isin(np.arange(len(letter)), once).astype(float))
+        lowest = (by_letter + 0.5)[at_letter] / (len(once) + 0.5 * len(by_letter) + 1)
+        shared = (np.maximum(by_three[at] - DISCOUNT, 0) + DISCOUNT * kinds[at_short] * lowest) / total[at_short]
+        self.contexts, at = np.unique(context, return_inverse=True)
+        ratio, free_ratio = np.zeros(len(self.keys)), np.zeros(len(self.contexts))
+        for own, sign in zip(n, (-1, 1)):
+            seen = np.bincount(at, own, minlength=len(self.contexts))
+            free = np.where(seen > 0, DISCOUNT * np.bincount(at, own > 0, minlength=len(seen)) / np.maximum(seen, 1), 1.0)
+            ratio += sign * np.log(np.maximum(own - DISCOUNT, 0) / np.maximum(seen[at], 1) + free[at] * shared)
+            free_ratio += sign * np.log(free)
+        self.ratio, self.free = ratio.astype(np.float32), free_ratio.astype(np.float32)
+        self.known: dict[str, float] = {}
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"known": {}}
+
+    def __call__(self, found: list[str]) -> np.ndarray:
+        """The ratio of each word."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = [w for w in dict.fromkeys(found) if w not in self.known]
+        if new:
+            codes, keys = _spelled(new)
+            seen, ratio = _found(self.keys, self.ratio, keys[:, 1:])
+            _, free = _found(self.contexts, self.free, keys[:, :-1])  # for a letter that is new after a known beginning
+            self.known.update(zip(new, np.where(codes > 0, np.where(seen, ratio, free), 0).sum(1).tolist()))
+        return np.fromiter(map(self.known.__getitem__, found), float, len(found))
+
+    def evidence(self, text: str) -> tuple[float, float]:
+        """The mean ratio of a letter, and the sum of the clear words' ratios by the square root of all words."""
+        found = words(text)
+        if not found:
+            return 0.0, 0.0
+        ratios = self(found)
+        clear = np.clip(ratios - CLEAR, 0, MOST).sum()
+        return float(ratios.sum() / sum(map(len, found))), float(clear / np.sqrt(len(found)))
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 50) -> np.ndarray:
@@ -93,13 +148,13 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int
 
 
 class ToxicityModel:
-    """Character log-likelihood ratios and the curve that turns evidence into a score."""
+    """Word ratios and the curve that turns evidence into a score."""
 
-    def __init__(self, ratios: np.ndarray, weights: np.ndarray):
+    def __init__(self, ratios: WordRatios, weights: np.ndarray):
         self.ratios, self.weights = ratios, weights
 
     def score(self, text: str) -> float:
-        x = np.array([*_evidence(self.ratios, text), 1.0]) @ self.weights
+        x = np.array([*self.ratios.evidence(text), 1.0]) @ self.weights
         return float(1 / (1 + np.exp(-np.clip(x, -30, 30))))
 
     def column(self, text: Column) -> Column:
@@ -118,7 +173,8 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_C
     """Fit the model on documents with a ``toxic`` label of 0 or 1 in ``labels``.
 
     Needs ``doc_id, text`` and ``doc_id, toxic``. Rows without an id or a label are left
-    out. Without labelled texts of both classes every text scores below 0.5.
+    out. Without labelled texts of both classes every text scores below 0.5. The driver holds
+    the distinct words of the texts that the model learns from.
     """
     known = labels.select(F.col("doc_id").alias("_lg_id"), F.col("toxic").cast("int").alias("_lg_toxic"))
     known = known.filter(F.col("_lg_id").isNotNull() & F.col("_lg_toxic").isin(0, 1)).dropDuplicates(["_lg_id"])
@@ -128,28 +184,26 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_C
     learn = learn.select("text", "_lg_toxic", (F.pmod(F.xxhash64("_lg_id"), F.lit(5)) == 0).alias("_lg_fit"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, SYMBOLS**ORDER), np.int64)
         for batch in batches:
+            counts = (Counter(), Counter())
             for text, toxic in zip(batch["text"], batch["_lg_toxic"]):
-                np.add.at(counts[toxic], grams(text), 1)
-        toxic, gram = np.nonzero(counts)
-        yield pd.DataFrame({"toxic": toxic, "gram": gram, "n": counts[toxic, gram]})
+                counts[toxic].update({w[:LETTERS] for w in words(text)})  # a text that repeats itself counts once
+            rows = [(w, int(toxic), n) for toxic in (0, 1) for w, n in counts[toxic].items()]
+            yield pd.DataFrame(rows, columns=["word", "toxic", "n"])
 
-    counted = learn.filter("not _lg_fit").mapInPandas(count, "toxic int, gram int, n long")
-    # At most 2 * 32^4 rows, whatever the corpus.
-    table = counted.groupBy("toxic", "gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros((2, SYMBOLS**ORDER), np.int64)
-    counts[table["toxic"], table["gram"]] = table["n"]
-    ratios = log_ratios(counts)
+    counted = learn.filter("not _lg_fit").mapInPandas(count, "word string, toxic int, n long")
+    share = [F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(name) for c, name in enumerate(("ordinary", "toxic_n"))]
+    table = counted.groupBy("word").agg(*share).toPandas()
+    ratios = WordRatios(table["word"].tolist(), table[["ordinary", "toxic_n"]].to_numpy(float).T)
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = np.array([_evidence(ratios, t) for t in batch["text"]]).reshape(-1, 2)
+            found = np.array([ratios.evidence(t) for t in batch["text"]]).reshape(-1, 2)
             yield pd.DataFrame({"toxic": batch["_lg_toxic"], "all": found[:, 0], "clear": found[:, 1]})
 
     fit = learn.filter("_lg_fit").mapInPandas(judge, "toxic int, all double, clear double").toPandas()
-    if counts.sum(1).min() == 0 or fit["toxic"].nunique() < 2:
-        return ToxicityModel(np.zeros(SYMBOLS**ORDER, np.float32), np.array([0.0, 0.0, -10.0]))
+    if not table[["ordinary", "toxic_n"]].to_numpy().any(0).all() or fit["toxic"].nunique() < 2:
+        return ToxicityModel(WordRatios([], np.zeros((2, 0))), np.array([0.0, 0.0, -10.0]))
     return ToxicityModel(ratios, _fit_logistic(fit[["all", "clear"]].to_numpy(), fit["toxic"].to_numpy()))
 
 
