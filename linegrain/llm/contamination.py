@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -18,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linegrain.llm.rows import KEY, saved, with_key
+
 #: Items in one index. A larger benchmark is searched index by index, so that what every
 #: task holds stays bounded.
 ITEMS_PER_INDEX = 20_000
@@ -235,7 +238,24 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
-def with_leaks(docs: DataFrame, items: DataFrame, name: str = "leaks") -> DataFrame:
-    """``docs`` with an array column of the benchmark items that each text repeats."""
-    found = [leaks_column(F.col("text"), index) for index in indexes(items)]
-    return docs.withColumn(name, F.concat(*found))
+def with_leaks(docs: DataFrame, items: DataFrame, name: str = "leaks", per_index: int = ITEMS_PER_INDEX) -> DataFrame:
+    """``docs`` with an array column of the benchmark items that each text repeats.
+
+    Null and empty texts repeat nothing and have an empty array. All rows and other columns
+    stay; a column called ``name`` is replaced. A benchmark of more than ``per_index`` items
+    is searched one index after another, each in a pass of its own over the documents, so the
+    driver and every task hold one index at a time.
+    """
+    searches = indexes(items, per_index)
+    first, second = next(searches), next(searches, None)
+    if second is None:
+        return docs.withColumn(name, leaks_column(F.col("text"), first))
+    keyed, found = with_key(docs.drop(name)), []
+    while first is not None:
+        leaks = keyed.select(*KEY, leaks_column(F.col("text"), first).alias(name)).filter(F.size(name) > 0)
+        found.append(saved(leaks.dropDuplicates(KEY)))
+        first, second = second, next(searches, None)
+    leaks = reduce(DataFrame.union, found).groupBy(*KEY).agg(F.array_sort(F.flatten(F.collect_list(name))).alias(name))
+    none = F.array().cast(leaks.schema[name].dataType)
+    result = keyed.join(leaks, KEY, "left").withColumn(name, F.coalesce(name, none))
+    return result.select(*(c for c in docs.columns if c != name), name)

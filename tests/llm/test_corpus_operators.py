@@ -331,6 +331,10 @@ def test_leaks_need_question_and_answer(spark, odd_docs, no_docs):
     docs = [(i, f"{fill()} {text.upper()} {fill()}") for i, text in items] + [(100 + i, f"{fill()} {t.split('?')[0]} {fill()}") for i, t in items]
     found = contamination.with_leaks(spark.createDataFrame(docs, DOCS), contamination.split_items(benchmark))
     assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {i: [i] if i < 100 else [] for i, _ in docs}
+    table = spark.createDataFrame(docs + docs[:3] + [(None, None)], DOCS)
+    several = contamination.with_leaks(table, contamination.split_items(benchmark), per_index=5)
+    assert several.columns == ["doc_id", "text", "leaks"] and several.count() == len(docs) + 4
+    assert {(r.doc_id, *(x.item_id for x in r.leaks)) for r in several.collect()} == {(i, i) if i < 100 else (i,) for i, _ in docs} | {(None,)}
     assert contamination.with_leaks(odd_docs, contamination.split_items(benchmark)).filter("size(leaks) > 0").count() == 0
     assert contamination.with_leaks(no_docs, contamination.split_items(benchmark.limit(0))).count() == 0
 
