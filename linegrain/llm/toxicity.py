@@ -28,12 +28,12 @@ from linegrain.llm.rows import crc_bucket
 
 #: Labelled texts that the models learn from, for each class. With more labels, the ones
 #: whose ids have the smallest hashes are taken.
-TEXTS_PER_CLASS = 10_000
+TEXTS_PER_CLASS = 6_000
 DISCOUNT = 0.75
 #: A word speaks clearly for the toxic model beyond this log-likelihood ratio, and at most this far beyond.
 CLEAR, MOST = 3.0, 3.0
 #: Letters of a word that are looked at, and words whose ratios a worker keeps.
-LETTERS, KNOWN_WORDS = 12, 400_000
+LETTERS, KNOWN_WORDS = 10, 400_000
 
 #: Runs of letters of any script: no ASCII or Latin-1 signs and digits, general or CJK punctuation.
 _WORD = re.compile("[^\x00-\x40\x5b-\x60\x7b-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u206f\u3000-\u303f\uff00-\uff20]+")
@@ -64,13 +64,6 @@ def _chained(key: np.ndarray, code: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(29)
 
 
-def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys are in the sorted table, and the values of those."""
-    at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
-    known = keys[at] == wanted if len(keys) else np.zeros(wanted.shape, bool)
-    return known, np.where(known, values[at] if len(keys) else 0.0, 0.0)
-
-
 def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, and the place of each row among them; values are added up by place."""
     distinct, place = np.unique(keys, return_inverse=True)
@@ -100,30 +93,52 @@ class WordRatios:
         by_letter, at_letter = _sums(letter, np.isin(np.arange(len(letter)), once).astype(float))
         lowest = (by_letter + 0.5)[at_letter] / (len(once) + 0.5 * len(by_letter) + 1)
         shared = (np.maximum(by_three[at] - DISCOUNT, 0) + DISCOUNT * kinds[at_short] * lowest) / total[at_short]
-        self.contexts, at = np.unique(context, return_inverse=True)
-        ratio, free_ratio = np.zeros(len(self.keys)), np.zeros(len(self.contexts))
+        contexts, at = np.unique(context, return_inverse=True)
+        ratio, free_ratio = np.zeros(len(self.keys)), np.zeros(len(contexts))
         for own, sign in zip(n, (-1, 1)):
-            seen = np.bincount(at, own, minlength=len(self.contexts))
+            seen = np.bincount(at, own, minlength=len(contexts))
             free = np.where(seen > 0, DISCOUNT * np.bincount(at, own > 0, minlength=len(seen)) / np.maximum(seen, 1), 1.0)
             ratio += sign * np.log(np.maximum(own - DISCOUNT, 0) / np.maximum(seen[at], 1) + free[at] * shared)
             free_ratio += sign * np.log(free)
-        self.ratio, self.free = ratio.astype(np.float32), free_ratio.astype(np.float32)
+        # For each beginning its ratio, and that of a new letter after it. The empty beginning has key 0.
+        self.values = np.zeros((len(self.keys), 2), np.float32)
+        self.values[:, 0] = ratio
+        longer = contexts > 0
+        self.values[np.searchsorted(self.keys, contexts[longer]), 1] = free_ratio[longer]
+        self.first = float(free_ratio[~longer].sum())
         self.known: dict[str, float] = {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"known": {}}
 
-    def __call__(self, found: list[str]) -> np.ndarray:
-        """The ratio of each word."""
+    def learn(self, found: Iterable[str]) -> None:
+        """Look up the ratios of words that are not known yet."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = [w for w in dict.fromkeys(found) if w not in self.known]
-        if new:
+        new = list(set(found).difference(self.known))
+        if new and len(self.keys):
             codes, keys = _spelled(new)
-            seen, ratio = _found(self.keys, self.ratio, keys[:, 1:])
-            _, free = _found(self.contexts, self.free, keys[:, :-1])  # for a letter that is new after a known beginning
-            self.known.update(zip(new, np.where(codes > 0, np.where(seen, ratio, free), 0).sum(1).tolist()))
-        return np.fromiter(map(self.known.__getitem__, found), float, len(found))
+            used = codes > 0
+            wanted = keys[:, 1:][used]
+            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            seen = self.keys[at] == wanted
+            value = np.where(seen[:, None], self.values[at], 0)
+            ratio, free = np.zeros(codes.shape), np.zeros(codes.shape)
+            ratio[used], free[used] = value[:, 0], value[:, 1]
+            lost = used.copy()  # the letters that are new after what comes before them
+            lost[used] = ~seen
+            free = np.column_stack([np.full(len(new), self.first), free[:, :-1]])
+            self.known.update(zip(new, np.where(lost, free, ratio).sum(1).tolist()))
+        else:
+            self.known.update(dict.fromkeys(new, 0.0))
+
+    def __call__(self, found: list[str]) -> np.ndarray:
+        """The ratio of each word."""
+        try:
+            return np.fromiter(map(self.known.__getitem__, found), float, len(found))
+        except KeyError:
+            self.learn(found)
+            return np.fromiter(map(self.known.__getitem__, found), float, len(found))
 
     def evidence(self, text: str) -> tuple[float, float]:
         """The mean ratio of a letter, and the sum of the clear words' ratios by the square root of all words."""
@@ -204,7 +219,12 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_C
     fit = learn.filter("_lg_fit").mapInPandas(judge, "toxic int, all double, clear double").toPandas()
     if not table[["ordinary", "toxic_n"]].to_numpy().any(0).all() or fit["toxic"].nunique() < 2:
         return ToxicityModel(WordRatios([], np.zeros((2, 0))), np.array([0.0, 0.0, -10.0]))
-    return ToxicityModel(ratios, _fit_logistic(fit[["all", "clear"]].to_numpy(), fit["toxic"].to_numpy()))
+    weights = _fit_logistic(fit[["all", "clear"]].to_numpy(), fit["toxic"].to_numpy())
+    # Where labels exceed the bound, the chosen texts have other shares of both classes than all labelled ones.
+    labelled = {r["_lg_toxic"]: r["count"] for r in known.groupBy("_lg_toxic").count().collect()}
+    odds = [labelled[c] / min(labelled[c], texts_per_class) for c in (0, 1)]
+    weights[-1] += np.log(odds[1] / odds[0])
+    return ToxicityModel(ratios, weights)
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, held_out_share: int = 5) -> DataFrame:
