@@ -28,7 +28,7 @@ from linegrain.llm.rows import crc_bucket
 
 #: Labelled texts that the models learn from, for each class. With more labels, the ones
 #: whose ids have the smallest hashes are taken.
-TEXTS_PER_CLASS = 6_000
+TEXTS_PER_CLASS = 4_000
 DISCOUNT = 0.75
 #: A word speaks clearly for the toxic model beyond this log-likelihood ratio, and at most this far beyond.
 CLEAR, MOST = 3.0, 3.0
@@ -77,13 +77,14 @@ class WordRatios:
         """``counts`` has a row for the ordinary and one for the toxic class."""
         codes, keys = _spelled(found)
         used = codes > 0
-        times = used.sum(1)
         self.keys, first, place = np.unique(keys[:, 1:][used], return_index=True, return_inverse=True)
-        n = np.array([np.bincount(place, np.repeat(c, times), minlength=len(self.keys)) for c in counts])
-        context, letter = keys[:, :-1][used][first], codes[used][first]
-        before = np.pad(codes, ((0, 0), (2, 0)))
-        two = (before[:, i : i + LETTERS + 1][used][first] for i in (0, 1))  # the two letters before
+        times = used.sum(1)
+        n = [np.bincount(place, np.repeat(c, times), minlength=len(self.keys)) for c in counts]
+        word, at = (x[first] for x in np.nonzero(used))
+        context, letter = keys[word, at], codes[word, at]
+        two = (np.where(at >= i, codes[word, at - i], 0) for i in (2, 1))  # the two letters before
         short = reduce(_chained, two, np.zeros(len(letter), np.uint64))
+        del codes, keys, used, place, first, word, at  # these are the largest tables here
         # Continuation counts: the distinct beginnings that end in the same three letters, whatever the class.
         three = _chained(short, letter)
         by_three, at = _sums(three, np.ones(len(three)))
@@ -209,7 +210,8 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_C
     counted = learn.filter("not _lg_fit").mapInPandas(count, "word string, toxic int, n long")
     share = [F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(name) for c, name in enumerate(("ordinary", "toxic_n"))]
     table = counted.groupBy("word").agg(*share).toPandas()
-    ratios = WordRatios(table["word"].tolist(), table[["ordinary", "toxic_n"]].to_numpy(float).T)
+    counts = table[["ordinary", "toxic_n"]].to_numpy(float).T
+    ratios = WordRatios(table.pop("word").tolist(), counts)
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -217,7 +219,7 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_C
             yield pd.DataFrame({"toxic": batch["_lg_toxic"], "all": found[:, 0], "clear": found[:, 1]})
 
     fit = learn.filter("_lg_fit").mapInPandas(judge, "toxic int, all double, clear double").toPandas()
-    if not table[["ordinary", "toxic_n"]].to_numpy().any(0).all() or fit["toxic"].nunique() < 2:
+    if not counts.any(1).all() or fit["toxic"].nunique() < 2:
         return ToxicityModel(WordRatios([], np.zeros((2, 0))), np.array([0.0, 0.0, -10.0]))
     weights = _fit_logistic(fit[["all", "clear"]].to_numpy(), fit["toxic"].to_numpy())
     # Where labels exceed the bound, the chosen texts have other shares of both classes than all labelled ones.
