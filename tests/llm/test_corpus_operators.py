@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -224,6 +225,46 @@ def test_layout_names_do_not_delete_the_main_text():
         assert html.extract(f"<body><div class='{name}'><p>Own words of the page.</p>{side}</div></body>") == "Own words of the page."
     comment = "<div class='comments'><article class='comment'>I agree.</article></div>"
     assert html.extract(f"<article>A longer text.</article>{comment}") == "A longer text."
+    assert html.extract("<p class='category-social'>On social life.</p><div class='comments-wrap'>I agree.</div>") == "On social life."
+
+
+@pytest.mark.parametrize("name", ["comments", "sidebar", "commentList", "sidebar-container", "related posts", "cookie-notice"])
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_boxes_go_whatever_their_size(name, tag):
+    box = f"<section id='{name}'>{'<p>Many words of others.</p>' * 500}</section>"
+    assert html.extract(f"<body><{tag} class='post'><p>A short post.</p>{box}</{tag}></body>") == "A short post."
+    assert html.extract(f"<body><{tag} class='post'><p>A short post.</p></{tag}>{box}</body>") == "A short post."
+
+
+@pytest.mark.parametrize(
+    "piece",
+    ["<a href='x", '<a "', "</b>", "<b>", "<b></i>", "<p><b>", "<b><hr>", "<!-", "<!--", "<", "<a b='>' c=\"", "<li><i></p>", "x=", "<div a"],
+)
+def test_broken_pages_take_linear_time(piece):
+    start = time.process_time()
+    assert html.extract("<p>First words.</p>" + piece * 100_000).startswith("First words.")
+    assert html.extract(f"<p {piece * 100_000}>").count("First") == 0
+    assert time.process_time() - start < 10  # seconds for 200,000 pieces; a search for each of them takes minutes
+
+
+def test_templates_equal_a_plain_count_per_host(spark):
+    """Pages without any mark: what recurs on a host goes, numbers aside, and nothing else."""
+    draw = random.Random(5)
+    shared = [f"Our shared line {chr(97 + i)} with" for i in range(12)]
+    rows, lines = [], {}
+    for page in range(90):
+        host = draw.choice(["a", "b", "b", "b", "c"]) if page > 3 else "d"
+        lines[page] = (host, [(draw.choice(shared), f" {draw.randrange(99)} replies") for _ in range(2)] + [(f"Own words {chr(200 + page)}{page}", "")])
+        body = "".join(f"<div>{a}{b}</div>" for a, b in lines[page][1])
+        rows.append((page, f"https://{host}.example/{page}", f"<html><body>{body}</body></html>"))
+    hosts = Counter(host for host, _ in lines.values())
+    uses = Counter((host, a) for host, found in lines.values() for a in {a for a, _ in found})
+    enough = {host: min(10, max(3, -(-n // 2))) for host, n in hosts.items()}
+    found = html.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        page: " ".join(a + b for a, b in parts if uses[host, a] < enough[host]) for page, (host, parts) in lines.items()
+    }
+    assert 0 < sum(n < enough[host] for (host, a), n in uses.items() if a in shared) < len(shared) * 4
 
 
 # Near duplicates
