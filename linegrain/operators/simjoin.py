@@ -139,7 +139,9 @@ def prefixed_records(records: DataFrame, s: float, cell_size: float) -> DataFram
 
 
 def prefix_postings(records: DataFrame, s: float, cell_size: float) -> DataFrame:
-    """Home postings straight from records: ``side, id, term, cell_x, cell_y, x, y, n_terms``.
+    """Home postings straight from records: ``side, id, term, cell_x, cell_y, x, y, n_terms, at``.
+
+    ``at`` is the term's place in the record's order, from 1.
 
     Each (record, term) row gets the term's corpus frequency (one shuffle on the
     term) and its position in the record's rarest-first order from a window over
@@ -161,9 +163,9 @@ def prefix_postings(records: DataFrame, s: float, cell_size: float) -> DataFrame
     ranked = rows.join(_materialise(joint_doc_frequency(records)), "term")
     order = Window.partitionBy("side", "id").orderBy("doc_freq", "term")
     return (
-        ranked.withColumn("_pos", F.row_number().over(order))
-        .filter(F.col("_pos") <= prefix_length(F.col("n_terms"), s))
-        .select("side", "id", "term", "cell_x", "cell_y", "x", "y", "n_terms")
+        ranked.withColumn("at", F.row_number().over(order))
+        .filter(F.col("at") <= prefix_length(F.col("n_terms"), s))
+        .select("side", "id", "term", "cell_x", "cell_y", "x", "y", "n_terms", "at")
     )
 
 
@@ -263,9 +265,14 @@ def _pairs_from_postings(
 
     With ``d`` and ``s`` given, distance and the length filter are tested inside the join,
     before de-duplication. ``hot_cells`` are split across tasks.
+
+    Postings with ``at``, a term's place in its record's order, drop pairs that cannot
+    reach ``s`` as well: no term before the first that a pair shares is in both records,
+    so what follows it in the shorter rest bounds the overlap.
     """
     other = "B" if replicated_side == "A" else "A"
-    cols = ["id", "x", "y", "n_terms"]
+    placed = s is not None and "at" in home.columns
+    cols = ["id", "x", "y", "n_terms", *(["at"] if placed else [])]
     rep = replicate_to_neighbours(home.filter(F.col("side") == replicated_side)).select(
         *key, *[F.col(c).alias(f"r_{c}") for c in cols]
     )
@@ -279,11 +286,17 @@ def _pairs_from_postings(
         dist.alias("distance"),
         F.col(f"{ra}n_terms").alias("_na"),
         F.col(f"{rb}n_terms").alias("_nb"),
+        *([F.col(f"{ra}at").alias("_at_a"), F.col(f"{rb}at").alias("_at_b")] if placed else []),
     )
     if d is not None:
         joined = joined.filter(F.col("distance") <= F.lit(float(d)))
     if s is not None:
         joined = joined.filter(length_compatible(F.col("_na"), F.col("_nb"), s))
+    if placed:
+        most = F.least(F.col("_na") - F.col("_at_a"), F.col("_nb") - F.col("_at_b")) + 1
+        first = F.min(F.struct("_at_a", (most / (F.col("_na") + F.col("_nb") - most)).alias("similarity"))).alias("_first")
+        met = joined.groupBy("a_id", "b_id").agg(F.first("distance").alias("distance"), first)
+        return met.filter(F.col("_first.similarity") >= F.lit(float(s))).select("a_id", "b_id", "distance")
     pairs = joined.select("a_id", "b_id", "distance")
     # Keyed by cell alone, a pair meets once: the home record has one cell.
     return pairs if key == ["cell_x", "cell_y"] else pairs.dropDuplicates(["a_id", "b_id"])
