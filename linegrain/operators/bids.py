@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from linegrain.operators.skew import salted_join
 from linegrain.session import ensure_checkpoint_dir
 
+#: Bidders in at most so many auctions carry the list of them in each row.
+BUSY = 100
+
 
 def distinct_item_types(bids: DataFrame) -> DataFrame:
     """``n_item_types``: exact number of distinct item-type texts ('' counts, null does not)."""
@@ -139,27 +142,40 @@ def expected_prices(results: DataFrame, curves: DataFrame) -> DataFrame:
     return fitted.select("auction_id", "item_type", "price", F.exp(F.col("a") + F.col("b") * F.log("open_bid")).alias("expected_price"))
 
 
-def co_bidders(bids: DataFrame, min_shared: int = 3) -> DataFrame:
+def co_bidders(bids: DataFrame, min_shared: int = 3, busy: int = BUSY) -> DataFrame:
     """``bidder_1, bidder_2, n_shared, overlap`` of bidders who meet in ``min_shared`` auctions or more.
 
     With a bidder's auctions ordered from the fewest bidders to the most, two such bidders
     share an auction that is not among the last ``min_shared - 1`` of either. Only those
     auctions form pairs, so the most crowded ones mostly form none; all of them count.
+    Bidders carry their auctions with them, so a pair is counted where it first meets and
+    no other pairs are written. Pairs with a bidder in more than ``busy`` auctions are
+    counted meeting by meeting.
     """
     ensure_checkpoint_dir(bids.sparkSession)
     part = bids.filter(F.col("bidder").isNotNull()).select("auction_id", "bidder").distinct()
     active = part.groupBy("bidder").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_shared).checkpoint()
     part = part.join(active, "bidder").checkpoint()
-    crowd = part.groupBy("auction_id").agg(F.count(F.lit(1)).alias("crowd")).checkpoint()
-    order = Window.partitionBy("bidder").orderBy("crowd", "auction_id")
-    ranked = part.join(crowd, "auction_id").withColumn("at", F.row_number().over(order))
-    early = ranked.filter(F.col("at") <= F.col("n") - (min_shared - 1)).select("auction_id", "bidder").checkpoint()
-    one, two = (early.withColumnRenamed("bidder", f"bidder_{i}") for i in (1, 2))
-    pairs = salted_join(one, two, ["auction_id"], "bidder_1", "bidder_2").filter("bidder_1 < bidder_2")
-    pairs = pairs.select("bidder_1", "bidder_2").distinct().checkpoint()
-    one, two = (part.select("auction_id", F.col("bidder").alias(f"bidder_{i}"), F.col("n").alias(f"n_{i}")) for i in (1, 2))
-    shared = pairs.join(one, "bidder_1").join(two, ["bidder_2", "auction_id"]).groupBy("bidder_1", "bidder_2", "n_1", "n_2")
+    crowds = part.groupBy("auction_id").agg(F.count(F.lit(1)).alias("crowd")).filter("crowd > 1")
+    crowds = crowds.withColumn("auction", F.monotonically_increasing_id()).checkpoint()
+    part = part.join(crowds, "auction_id").select("auction", "crowd", "bidder", "n").checkpoint()
+
+    in_order = F.sort_array(F.collect_list(F.struct("crowd", "auction")))["auction"]
+    calm = part.filter(F.col("n") <= busy).groupBy("bidder", "n").agg(in_order.alias("auctions"))
+    early = F.slice("auctions", 1, F.size("auctions") - (min_shared - 1))
+    early = calm.filter(F.size("auctions") >= min_shared).withColumn("auction", F.explode(early)).checkpoint()
+    one, two = (early.select("auction", *[F.col(c).alias(f"{c}_{i}") for c in ("bidder", "n", "auctions")]) for i in (1, 2))
+    met = salted_join(one, two, ["auction"], "bidder_1", "bidder_2").filter("bidder_1 < bidder_2")
+    both = F.explode(F.array(F.array_intersect("auctions_1", "auctions_2")))  # exploded, so that it is computed once
+    met = met.select("bidder_1", "bidder_2", "n_1", "n_2", "auction", both.alias("both")).filter(F.col("both")[0] == F.col("auction"))
+    shared = met.select("bidder_1", "bidder_2", "n_1", "n_2", F.size("both").cast("long").alias("n_shared"))
+
+    one, two = (part.select("auction", F.col("bidder").alias(f"b_{i}"), F.col("n").alias(f"n_{i}")) for i in (1, 2))
+    met = salted_join(one.filter(F.col("n_1") > busy), two, ["auction"], "b_1", "b_2")
+    met = met.filter((F.col("b_1") < F.col("b_2")) | (F.col("b_1") > F.col("b_2")) & (F.col("n_2") <= busy))
+    met = met.groupBy("b_1", "b_2", "n_1", "n_2").agg(F.count(F.lit(1)).alias("n_shared"))
+    shared = shared.union(met.select(F.least("b_1", "b_2"), F.greatest("b_1", "b_2"), "n_1", "n_2", "n_shared"))
     n = F.col("n_shared")
-    return shared.agg(F.count(F.lit(1)).alias("n_shared")).filter(n >= min_shared).select(
+    return shared.filter(n >= min_shared).select(
         "bidder_1", "bidder_2", "n_shared", (n / (F.col("n_1") + F.col("n_2") - n)).alias("overlap")
     )

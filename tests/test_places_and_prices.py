@@ -54,6 +54,15 @@ def test_crowded_auctions_count_for_pairs(spark):
     assert {(r.n_shared, r.overlap) for r in found if (r.bidder_1, r.bidder_2) == ("b0", "b1")} == {(4, 1.0)}
 
 
+@pytest.mark.parametrize("busy", [0, 6, 100])
+def test_co_bidders_equal_all_comparisons(spark, busy):
+    auctions = {f"b{b}": {str(a) for a in range(40) if a * b % 13 < 1 + b % 5 or a == 7} for b in range(1, 30)}
+    want = {(x, y, len(auctions[x] & auctions[y])) for x in auctions for y in auctions if x < y and len(auctions[x] & auctions[y]) >= 3}
+    bids = spark.createDataFrame([(a, b) for b in auctions for a in auctions[b]], "auction_id string, bidder string")
+    found = co_bidders(bids, busy=busy).collect()
+    assert len(found) == len(want) and {(r.bidder_1, r.bidder_2, r.n_shared) for r in found} == want
+
+
 @pytest.mark.parametrize("s", [0.3, 0.5, 0.8, 1.0])
 def test_similar_pairs_equal_all_comparisons(spark, s):
     sets = [sorted({f"t{i * j % 11}" for j in range(1, 2 + i % 7)}) for i in range(60)] + [[], []]
