@@ -230,3 +230,22 @@ def test_term_order_breaks_ties_by_term(spark):
     freqs = spark.createDataFrame([("b", 2), ("a", 2), ("c", 1)], "term string, doc_freq long")
     got = sorted(tuple(r) for r in J.term_order(freqs).collect())
     assert got == [("a", 2, 1), ("b", 2, 2), ("c", 1, 0)]
+
+
+def test_large_and_small_sets_match_across_cells(spark):
+    rng = random.Random(11)
+    words = [f"w{i:03d}" for i in range(160)]
+    recs = [
+        (side, i, rng.uniform(-9, 9), rng.uniform(-9, 9), sorted(rng.sample(words[: size * 4 // 3], size)))
+        for side in "AB" for i, size in enumerate([30, 40, 60, 64, 65, 70, 90, 110, 120] * 3)
+    ]
+    want = brute_force(recs, 5.0, 0.5)
+    assert any(len(recs[a][4]) <= J.CARRIED < len(recs[b][4]) for a, b, *_ in want)
+    for side in "AB":
+        assert run(spark, recs, 5.0, 0.5, replicate=side) == want
+
+
+def test_records_given_twice_lose_no_pair(spark):
+    recs = [("A", 1, 0.0, 0.0, ["a", "b", "c", "d"]), ("B", 2, 1.0, 0.0, ["a", "x", "c", "d"]), ("B", 3, 1.0, 0.0, ["a", "b"])]
+    found = J.similarity_join(spark.createDataFrame(recs + recs, SCHEMA), 5.0, 0.5).collect()
+    assert len(found) == 8 and {(r.a_id, r.b_id) for r in found} == {(1, 2), (1, 3)}
