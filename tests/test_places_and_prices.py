@@ -73,3 +73,10 @@ def test_similar_pairs_equal_all_comparisons(spark, s):
                 want[j, i] = len({*a} & {*b}) / len({*a, *b})
     docs = spark.createDataFrame(list(enumerate(sets)), "line_id long, terms array<string>")
     assert {(r[0], r[1]): r[2] for r in similar_pairs(docs, s).collect()} == want
+
+
+def test_long_sets_meet_short_ones(spark):
+    sets = [[f"t{j:02d}" for j in range(first, first + size)] for first in (0, 1, 5) for size in (1, 2, 3, 12, 20, 24, 25, 40, 50)]
+    likeness = {(i, j): len({*a} & {*b}) / len({*a, *b}) for j, b in enumerate(sets) for i, a in enumerate(sets[:j])}
+    docs = spark.createDataFrame(list(enumerate(sets)), "line_id long, terms array<string>")
+    assert {(r[0], r[1]): r[2] for r in similar_pairs(docs, 0.5).collect()} == {k: v for k, v in likeness.items() if v >= 0.5}
