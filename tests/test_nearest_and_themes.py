@@ -3,10 +3,12 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from linegrain.operators.nearest import nearest_related
-from linegrain.operators.themes import headline_themes
+from linegrain.operators.themes import _mixtures, headline_themes
 
 RECORDS = "side string, id long, x double, y double, terms array<string>"
 
@@ -45,3 +47,16 @@ def test_themes_part_two_vocabularies(spark):
 def test_no_shared_words_give_no_themes(spark):
     docs = spark.createDataFrame([(1, ["a"]), (2, None)], "line_id long, terms array<string>")
     assert [(r.theme, r.theme_terms) for r in headline_themes(docs).collect()] == [(None, None)] * 2
+
+
+def test_mixtures_of_a_batch_equal_those_word_by_word():
+    weights = np.random.default_rng(1).random((6, 3)).astype("float32")  # 6 words, 3 themes
+    headlines = [[0, 5], [1], [2, 3, 4], [5, 1]]
+    batch = pa.RecordBatch.from_arrays([pa.array(headlines, pa.list_(pa.int32()))], ["words"])
+    found = {row: (m, p) for rows, _, mixture, parts in _mixtures(batch, weights, 4) for row, m, p in zip(rows, mixture, parts)}
+    for row, words in enumerate(headlines):
+        mixture = np.ones(3)
+        for _ in range(4):
+            parts = [weights[w] * mixture / (weights[w] * mixture).sum() for w in words]
+            mixture = 1 / 3 + sum(parts)
+        assert np.allclose(found[row][0], mixture, atol=1e-5) and np.allclose(found[row][1], parts, atol=1e-5)
