@@ -174,6 +174,24 @@ def test_approximate_join_is_a_subset_with_high_recall(spark):
     assert len(approx) >= 0.95 * len(exact)
 
 
+def test_approximate_join_drops_unlike_pairs_where_they_meet(spark, monkeypatch):
+    # Each pair shares two of its ten terms, so that about half of all pairs meet in a band.
+    recs = [(side, i, 0.1 * i, 0.0, ["p", "q", *(f"{side}{i}{n}" for n in range(4))]) for side in "AB" for i in range(100)]
+    compared = []
+    attach = J._with_similarity
+    monkeypatch.setattr(J, "_with_similarity", lambda pairs, records: compared.append(pairs.count()) or attach(pairs, records))
+    assert J.approx_similarity_join(spark.createDataFrame(recs, SCHEMA), 20.0, 0.5).count() == 0
+    assert compared[0] < 1000
+
+
+def test_hot_keys_are_found_from_a_share_of_the_rows(spark):
+    from linegrain.operators.skew import hot_keys
+
+    rows = spark.range(100_000).selectExpr("if(id % 2 = 0, -1, id) key")
+    found = hot_keys(rows, rows.limit(10), ["key"], 10_000).collect()
+    assert [r.key for r in found] == [-1] and 4 <= found[0].left_parts <= 7 and found[0].right_parts == 1
+
+
 def test_candidate_pairs_contain_every_match(spark):
     recs = _random_records(4, 150, 30, 12, 8)
     df = spark.createDataFrame(recs, SCHEMA)
