@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from linegrain.operators.nearest import nearest_related
-from linegrain.operators.themes import _mixtures, headline_themes
+from linegrain.operators.themes import _expected, _mixtures, headline_themes
 
 RECORDS = "side string, id long, x double, y double, terms array<string>"
 
@@ -57,6 +57,12 @@ def test_mixtures_of_a_batch_equal_those_word_by_word():
     for row, words in enumerate(headlines):
         mixture = np.ones(3)
         for _ in range(4):
-            parts = [weights[w] * mixture / (weights[w] * mixture).sum() for w in words]
+            shares = _expected(mixture)
+            parts = [weights[w] * shares / (weights[w] * shares).sum() for w in words]
             mixture = 1 / 3 + sum(parts)
         assert np.allclose(found[row][0], mixture, atol=1e-5) and np.allclose(found[row][1], parts, atol=1e-5)
+
+
+def test_expected_weight_is_the_exponential_of_digamma():
+    euler = 0.5772156649
+    assert np.allclose(_expected(np.array([0.5, 1.0, 3.0])), np.exp([-euler - 2 * math.log(2), -euler, 1.5 - euler]), rtol=0.02)
