@@ -263,6 +263,12 @@ def test_large_and_small_sets_match_across_cells(spark):
         assert run(spark, recs, 5.0, 0.5, replicate=side) == want
 
 
+def test_terms_are_compared_only_where_sketches_allow(spark):
+    recs = _random_records(9, 50, 10, 8, 5)
+    plan = J.similarity_join(spark.createDataFrame(recs, SCHEMA), 3.0, 0.5)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("array_intersect") < plan.index("bit_count")  # a plan lists its last step first
+
+
 def test_records_given_twice_lose_no_pair(spark):
     recs = [("A", 1, 0.0, 0.0, ["a", "b", "c", "d"]), ("B", 2, 1.0, 0.0, ["a", "x", "c", "d"]), ("B", 3, 1.0, 0.0, ["a", "b"])]
     found = J.similarity_join(spark.createDataFrame(recs + recs, SCHEMA), 5.0, 0.5).collect()
